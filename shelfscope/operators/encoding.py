@@ -16,20 +16,26 @@ def category_indexer(input_col: str = "category", output_col: str = "category_in
                          stringOrderType="frequencyDesc", handleInvalid="skip")
 
 
-def encoding_pipeline(k: int, input_col: str = "category") -> Pipeline:
+def encoding_pipeline(k: int) -> Pipeline:
+    """One-hot (all levels kept) then a k-component PCA, over an indexed category."""
     return Pipeline(stages=[
-        category_indexer(input_col, "category_index"),
         OneHotEncoder(inputCol="category_index", outputCol="categoryOneHot", dropLast=False),
         PCA(k=k, inputCol="categoryOneHot", outputCol="categoryPCA"),
     ])
 
 
 def fit_encoding(df: DataFrame, k: int = 15, input_col: str = "category") -> PipelineModel:
-    """Fit index -> one-hot -> PCA; fails early when k exceeds the number of levels."""
-    levels = df.where(F.col(input_col).isNotNull()).select(input_col).distinct().count()
+    """Fit index -> one-hot -> PCA; fails before the PCA fit when k exceeds the number of levels.
+
+    The level count comes from the fitted indexer's labels (held on the
+    driver by the model, one entry per level).
+    """
+    indexer = category_indexer(input_col, "category_index").fit(df)
+    levels = len(indexer.labelsArray[0])
     if k > levels:
         raise ValueError(f"PCA with k={k} needs at least {k} category levels, found {levels}")
-    return encoding_pipeline(k, input_col).fit(df)
+    rest = encoding_pipeline(k).fit(indexer.transform(df))
+    return PipelineModel(stages=[indexer, *rest.stages])
 
 
 def mean_vector(df: DataFrame, vector_col: str) -> DataFrame:

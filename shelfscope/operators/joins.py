@@ -2,19 +2,23 @@
 
 Reviews name one product far more often than others, and related-product
 lists point at a few popular products over and over.  A plain shuffle join
-sends every row of such a key to one task.  ``lookup_join`` splits the fact
-rows in three:
-
-* rows whose key is NULL never match; they skip the join entirely;
-* rows of *hot* keys (each holding more than ``1 / max_hot_keys`` of all fact
-  rows, so there are at most ``max_hot_keys`` of them) are joined against the
-  matching dimension rows through a broadcast.  The broadcast side holds at
-  most ``max_hot_keys`` rows because the dimension key is unique, so its size
-  is bounded whatever the data volume;
-* all other rows take an ordinary shuffle join, which AQE may still split.
-
-Hot keys are found with a partial aggregation (map-side combined counts), so
-finding them costs one narrow pass over the key column.
+sends every row of such a key to one task.  ``lookup_join`` salts the hot
+keys instead:
+
+1. *Hot keys* are those holding more than ``1 / max_hot_keys`` of all fact
+   rows, so there are at most ``max_hot_keys`` of them.  They are found with
+   one partially aggregated count and brought to the driver as a list whose
+   length is bounded by ``max_hot_keys``, whatever the data volume.
+2. Fact rows of a hot key (and rows with a NULL key, which never match but
+   would otherwise all land in one task) get a salt in ``[0, salts)`` taken
+   from a hash of the row, so the salt is the same if a task is re-run.
+   Other rows get salt 0.
+3. Dimension rows of hot keys are repeated once per salt (at most
+   ``max_hot_keys * salts`` extra rows); other rows keep salt 0.
+4. One shuffle join on (key, salt): each hot key is spread over ``salts``
+   tasks, and every fact row still meets its one dimension row.
+
+AQE's skew-join handling remains on top of this for keys below the threshold.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SALT = "__salt"
+
 
 def hot_keys(fact: DataFrame, key: str, max_hot_keys: int = 1000) -> DataFrame:
     """Keys holding more than 1/max_hot_keys of all non-null fact rows (at most max_hot_keys rows)."""
@@ -40,23 +46,23 @@ def lookup_join(
     key: str,
     how: str = "left",
     max_hot_keys: int = 1000,
+    salts: int = 64,
 ) -> DataFrame:
-    """``fact.join(dim, key, how)`` for ``how`` in ('left', 'inner'), with hot keys split off.
+    """``fact.join(dim, key, how)`` for ``how`` in ('left', 'inner') with hot keys salted.
 
     ``dim`` must hold each key at most once.
     """
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports 'left' and 'inner' joins")
-    hot = F.broadcast(hot_keys(fact, key, max_hot_keys))
-    keyed = fact.where(F.col(key).isNotNull())
-    hot_dim = dim.join(hot, key, "left_semi")
-    hot_part = keyed.join(hot, key, "left_semi").join(F.broadcast(hot_dim), key, how)
-    cold_part = keyed.join(hot, key, "left_anti").join(dim, key, how)
-    result = hot_part.unionByName(cold_part)
-    if how == "left":
-        dim_cols = [c for c in dim.columns if c != key]
-        null_part = fact.where(F.col(key).isNull()).select(
-            *fact.columns, *[F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in dim_cols]
-        )
-        result = result.unionByName(null_part)
-    return result
+    hot = [r[0] for r in hot_keys(fact, key, max_hot_keys).collect()]
+    if not hot:
+        return fact.join(dim, key, how)
+    is_hot = F.col(key).isin(hot)
+    spread = is_hot | F.col(key).isNull()
+    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
+    salted_fact = fact.withColumn(
+        SALT, F.when(spread, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int")
+    )
+    replicas = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_dim = dim.withColumn(SALT, F.explode(replicas))
+    return salted_fact.join(salted_dim, [key, SALT], how).drop(SALT)

@@ -230,6 +230,32 @@ def related_price_by_relation(products: DataFrame) -> DataFrame:
     )
 
 
+def category_also_viewed_mix(products: DataFrame) -> DataFrame:
+    """Per root category of the listing product (NULL included): also-viewed entries, entries naming
+    a catalog product, entries whose product shares the root category, and that share among known ones.
+    """
+    cats = flatten_catalog(products).select("asin", "category")
+    lists = products.select(
+        "asin", F.try_element_at(decode_related(F.col("related")), F.lit("also_viewed")).alias("ids")
+    )
+    edges = lists.select(F.col("asin").alias("src"), F.explode("ids").alias("dst"))
+    with_src = edges.join(cats.withColumnRenamed("asin", "src").withColumnRenamed("category", "src_category"),
+                          "src")
+    dst_cats = cats.select(F.col("asin").alias("dst"), F.col("category").alias("dst_category"),
+                           F.lit(True).alias("known"))
+    with_dst = lookup_join(with_src, dst_cats, "dst", "left")
+    same = F.col("known").isNotNull() & F.col("dst_category").eqNullSafe(F.col("src_category")) & \
+        F.col("src_category").isNotNull()
+    return with_dst.groupBy("src_category").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.count("known").alias("known_entries"),
+        F.count_if(same).alias("same_category"),
+    ).select(
+        F.col("src_category").alias("category"), "entries", "known_entries", "same_category",
+        F.try_divide(F.col("same_category").cast("double"), F.col("known_entries")).alias("same_share"),
+    )
+
+
 # ---------------------------------------------------------------- imputation
 
 
@@ -529,3 +555,7 @@ def most_rated_product_lookup_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def product_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_preview(_products(spark, data_dir))
+
+
+def category_also_viewed_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return category_also_viewed_mix(_products(spark, data_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.reviews import helpful_votes, review_year, total_votes
-from shelfscope.operators.quantiles import approx_quantiles, exact_quantiles
+from shelfscope.operators.quantiles import approx_quantiles, exact_quantiles, keyed_join
 from shelfscope.session import fresh_path
 from shelfscope.sources.schemas import USER_REVIEWS
 from shelfscope.sources.sinks import write_single_text
@@ -167,6 +167,32 @@ def repeat_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
+def reviewer_rating_histogram(reviews: DataFrame) -> DataFrame:
+    """Per reviewer and star rating (NULL included): review rows; shows one-note reviewers."""
+    return reviews.groupBy("reviewerID", "overall").agg(F.count(F.lit(1)).alias("reviews"))
+
+
+def review_words(text: F.Column) -> F.Column:
+    """Number of whitespace-separated words in the whole text; NULL for a NULL text."""
+    return F.size(F.regexp_extract_all(text, F.lit(r"\S+"), 0))
+
+
+def review_length_by_rating(reviews: DataFrame) -> DataFrame:
+    """Per star rating: rows, texts, and the mean, exact median and maximum word count of whole texts."""
+    words = reviews.select("overall", F.when(F.col("reviewText").isNotNull(),
+                                             review_words(F.col("reviewText"))).alias("words"))
+    base = words.groupBy("overall").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count("words").alias("texts"),
+        F.avg("words").alias("mean_words"),
+        F.max("words").alias("max_words"),
+    )
+    medians = exact_quantiles(words, "words", [0.5], ["overall"]).select(
+        "overall", F.col("value").alias("median_words"))
+    joined = keyed_join(base, medians, ["overall"], "left")
+    return joined.select("overall", "reviews", "texts", "mean_words", "median_words", "max_words")
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -232,3 +258,11 @@ def review_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeat_reviews(_reviews(spark, data_dir))
+
+
+def reviewer_rating_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviewer_rating_histogram(_reviews(spark, data_dir))
+
+
+def review_length_by_rating_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return review_length_by_rating(_reviews(spark, data_dir))

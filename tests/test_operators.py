@@ -87,3 +87,17 @@ def test_cosine_top_k_matches_brute_force_with_odd_rows(spark):
                 assert sim == pytest.approx(-neg, abs=1e-12)
     assert not any(k[0] in (61, 62, 63, 64, 65, 66) for k in got)
     assert len(got) == len(usable) * 10
+
+
+def test_top_k_per_group_matches_sorting(spark):
+    from shelfscope.operators.topk import top_k_per_group
+
+    rng = np.random.default_rng(5)
+    rows = [("hot" if i % 3 else f"g{i % 7}", int(rng.integers(0, 50)), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, score int, id int")
+    got = top_k_per_group(df, ["g"], [F.desc("score"), F.asc("id")], 5, spread=8).collect()
+    want = {}
+    for g, score, i in sorted(rows, key=lambda r: (-r[1], r[2])):
+        want.setdefault(g, []).append(i)
+    assert {(r["g"], r["rank"], r["id"]) for r in got} == {
+        (g, rank, i) for g, ids in want.items() for rank, i in enumerate(ids[:5], start=1)}
