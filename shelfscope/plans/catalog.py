@@ -25,7 +25,9 @@ from shelfscope.functions.literals import (
 from shelfscope.functions.missing import valid_number
 from shelfscope.functions.stats import feature_stats
 from shelfscope.operators.joins import lookup_join
-from shelfscope.operators.quantiles import approx_quantiles, exact_quantiles
+from shelfscope.operators.quantiles import exact_quantiles
+from shelfscope.session import fresh_path
+from shelfscope.sources.sinks import write_single_text, write_summary_json
 from shelfscope.sources.tables import load_table
 
 # Accuracy of approximate medians: the rank error is at most n / accuracy.
@@ -233,23 +235,23 @@ def related_price_by_relation(products: DataFrame) -> DataFrame:
 def category_also_viewed_mix(products: DataFrame) -> DataFrame:
     """Per root category of the listing product (NULL included): also-viewed entries, entries naming
     a catalog product, entries whose product shares the root category, and that share among known ones.
+
+    The listing product's category is read from its own row; only the listed
+    product's category needs a lookup, which salts popular listed products.
     """
-    cats = flatten_catalog(products).select("asin", "category")
-    lists = products.select(
-        "asin", F.try_element_at(decode_related(F.col("related")), F.lit("also_viewed")).alias("ids")
-    )
-    edges = lists.select(F.col("asin").alias("src"), F.explode("ids").alias("dst"))
-    with_src = edges.join(cats.withColumnRenamed("asin", "src").withColumnRenamed("category", "src_category"),
-                          "src")
-    dst_cats = cats.select(F.col("asin").alias("dst"), F.col("category").alias("dst_category"),
-                           F.lit(True).alias("known"))
-    with_dst = lookup_join(with_src, dst_cats, "dst", "left")
-    same = F.col("known").isNotNull() & F.col("dst_category").eqNullSafe(F.col("src_category")) & \
-        F.col("src_category").isNotNull()
+    edges = products.select(
+        root_category(decode_categories(F.col("categories"))).alias("src_category"),
+        F.explode(F.try_element_at(decode_related(F.col("related")), F.lit("also_viewed"))).alias("dst"),
+    )
+    dst_cats = flatten_catalog(products).select(
+        F.col("asin").alias("dst"), F.col("category").alias("dst_category"), F.lit(True).alias("known"))
+    with_dst = lookup_join(edges, dst_cats, "dst", "left")
+    same = F.col("known").isNotNull() & F.col("src_category").isNotNull() & (
+        F.col("dst_category") == F.col("src_category"))
     return with_dst.groupBy("src_category").agg(
         F.count(F.lit(1)).alias("entries"),
         F.count("known").alias("known_entries"),
-        F.count_if(same).alias("same_category"),
+        F.count_if(F.coalesce(same, F.lit(False))).alias("same_category"),
     ).select(
         F.col("src_category").alias("category"), "entries", "known_entries", "same_category",
         F.try_divide(F.col("same_category").cast("double"), F.col("known_entries")).alias("same_share"),
@@ -387,9 +389,13 @@ def approx_price_median(products: DataFrame, accuracy: int = MEDIAN_ACCURACY) ->
 
 
 def category_price_stats(products: DataFrame) -> DataFrame:
-    """Per root category: products, priced products, mean, exact median, min and max price."""
-    flat = flatten_catalog(products).select("asin", "category").where(F.col("category").isNotNull())
-    rows = flat.join(products.select("asin", "price"), "asin")
+    """Per root category: products, priced products, mean, exact median, min and max price.
+
+    Category and price come from the same catalog row, so no join is needed.
+    """
+    rows = products.select(
+        root_category(decode_categories(F.col("categories"))).alias("category"), "price"
+    ).where(F.col("category").isNotNull())
     price = F.when(_valid_price(), F.col("price"))
     base = rows.groupBy("category").agg(
         F.count(F.lit(1)).alias("products"),
@@ -453,11 +459,17 @@ def product_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_ratings_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return product_ratings_summary(product_ratings_job(spark, data_dir))
+    """The summary, also written as a single-part JSON result with NULL fields written out."""
+    summary = product_ratings_summary(product_ratings_job(spark, data_dir))
+    write_summary_json(summary, fresh_path(spark, "product_ratings_summary"))
+    return summary
 
 
 def decode_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_catalog(_products(spark, data_dir))
+    """Decoded columns per product; the failure count per column is written alongside."""
+    decoded = decode_catalog(_products(spark, data_dir))
+    write_summary_json(decode_failure_counts(decoded), fresh_path(spark, "decode_failures"))
+    return decoded
 
 
 def flatten_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -512,8 +524,17 @@ def sales_rank_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_rank_by_category(_products(spark, data_dir))
 
 
+def price_report(stats: DataFrame) -> DataFrame:
+    """One row, ``report``: {mean, std, median, min, max} rounded half to even to two places."""
+    doc = F.struct(*[F.bround(F.col(k), 2).alias(k) for k in ("mean", "std", "median", "min", "max")])
+    return stats.select(F.to_json(doc, {"ignoreNullFields": "false"}).alias("report"))
+
+
 def price_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return price_statistics(_products(spark, data_dir))
+    """Unrounded statistics; the rounded report is written as one text file."""
+    stats = price_statistics(_products(spark, data_dir))
+    write_single_text(price_report(stats), fresh_path(spark, "price_report"))
+    return stats
 
 
 def price_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.reviews import helpful_votes, review_year, total_votes
 from shelfscope.operators.quantiles import approx_quantiles, exact_quantiles, keyed_join
 from shelfscope.session import fresh_path
+from shelfscope.sources.csv import infer_csv_schema, read_csv_typed
 from shelfscope.sources.schemas import USER_REVIEWS
 from shelfscope.sources.sinks import write_single_text
 from shelfscope.sources.tables import load_table
@@ -210,6 +211,16 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def run_reviewer_profile_csv(spark: SparkSession, reviews_csv: str, output_path: str,
+                             infer_types: bool = False) -> DataFrame:
+    """Read a review CSV with a header (declared schema, or inferred types) and write the profile table."""
+    if infer_types:
+        reviews = read_csv_typed(spark, reviews_csv, infer_csv_schema(spark, reviews_csv))
+    else:
+        reviews = read_csv_typed(spark, reviews_csv, USER_REVIEWS)
+    return write_table(reviewer_profile(reviews), output_path)
+
+
 def reviewer_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the profile and write it as a table below the shared scratch folder."""
     return write_table(reviewer_profile(_reviews(spark, data_dir)), fresh_path(spark, "reviewer_profile"))

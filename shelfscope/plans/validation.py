@@ -16,6 +16,7 @@ from shelfscope.functions.reviews import helpful_valid, review_year
 from shelfscope.operators.joins import lookup_join
 from shelfscope.plans.reviewers import REVIEW_COLUMNS
 from shelfscope.session import fresh_path
+from shelfscope.sources.sinks import write_summary_json
 from shelfscope.sources.tables import load_table
 
 
@@ -70,13 +71,18 @@ def reason_counts(quarantine: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"))
 
 
+def run_validation(checked: DataFrame, output_dir: str) -> DataFrame:
+    """Write valid and quarantined rows (one pass) and the counts per rule; return the quarantine."""
+    _, quarantine = write_partitioned(checked, f"{output_dir}/rows")
+    write_summary_json(reason_counts(quarantine), f"{output_dir}/reason_counts")
+    return quarantine
+
+
 def review_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = review_reasons(load_table(spark, data_dir, "user_reviews"), load_table(spark, data_dir, "product_meta"))
-    _, quarantine = write_partitioned(checked, fresh_path(spark, "review_validation"))
-    return quarantine
+    return run_validation(checked, fresh_path(spark, "review_validation"))
 
 
 def catalog_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = catalog_reasons(load_table(spark, data_dir, "product_meta"))
-    _, quarantine = write_partitioned(checked, fresh_path(spark, "catalog_validation"))
-    return quarantine.select("asin", "reasons")
+    return run_validation(checked, fresh_path(spark, "catalog_validation")).select("asin", "reasons")

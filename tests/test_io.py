@@ -67,3 +67,15 @@ def test_audit_document_rounds_half_even_and_orders_categories(spark):
     assert doc["q3"] is None
     assert list(doc["q5"]) == ["Big", "Alpha", "Zed"]
     assert (doc["q6"], doc["q7"], doc["runtime_sec"]) == (1, 0, 1.5)
+
+
+def test_profile_from_csv_equals_profile_from_parquet(spark, data_root):
+    from shelfscope.plans import reviewers
+    from shelfscope.sources.tables import load_table
+
+    reviews = load_table(spark, f"{data_root}/odd", "user_reviews")
+    folder = tempfile.mkdtemp(prefix="profile-")
+    write_csv(reviews, f"{folder}/reviews_csv")
+    got = reviewers.run_reviewer_profile_csv(spark, f"{folder}/reviews_csv", f"{folder}/profile")
+    want = reviewers.reviewer_profile(reviews)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
