@@ -1,16 +1,16 @@
 """Exact k nearest neighbours by cosine similarity, without materialising all pairs.
 
-Vectors are dealt into ``B`` blocks by a hash of their id.  Every (query
-block, candidate block) pair becomes one group of at most two blocks of rows;
-each vector is sent to the ``B`` groups where it is the query block and the
-``B`` groups where it is the candidate block.  Inside a group a pandas
-function multiplies the two blocks as matrices and keeps only each query's k
-best candidates, so a group emits at most ``k`` rows per query.  A final
-top-k per query over its ``B * k`` survivors gives the exact answer.
+Vectors are dealt into ``B`` blocks by a hash of their id.  Every unordered
+pair of blocks becomes one group of at most two blocks of rows, so each
+vector is sent to ``B`` groups.  Inside a group a pandas function multiplies
+the two blocks as matrices once, and keeps each vector's k best candidates
+from the other block in both directions, so a group emits at most ``k`` rows
+per vector.  A final top-k per vector over its ``B * k`` survivors gives the
+exact answer.
 
 Group size is bounded by ``2 * block_rows`` whatever the table size; the
-number of groups grows as ``B**2``, which spreads the quadratic work across
-the cluster instead of into one task.
+number of groups grows as ``B * (B + 1) / 2``, which spreads the quadratic
+work across the cluster instead of into one task.
 """
 
 from __future__ import annotations
@@ -35,38 +35,49 @@ def usable_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
     )
 
 
-def _block_top_k(k: int):
+def _best(qid: np.ndarray, cid: np.ndarray, sims: np.ndarray, k: int) -> pd.DataFrame:
+    """Each query's k most similar candidates (similarity descending, then candidate id ascending)."""
+    sims = np.where(qid[:, None] == cid[None, :], -np.inf, sims)
+    keep = min(k, len(cid))
+    out_q, out_c, out_s = [], [], []
+    for i in range(len(qid)):
+        row = sims[i]
+        order = np.lexsort((cid, -row))[:keep]
+        order = order[np.isfinite(row[order])]
+        out_q.append(np.full(len(order), qid[i]))
+        out_c.append(cid[order])
+        out_s.append(row[order])
+    if not out_q:
+        return pd.DataFrame({"vec_id": [], "neighbor_id": [], "similarity": []})
+    return pd.DataFrame({
+        "vec_id": np.concatenate(out_q).astype("int64"),
+        "neighbor_id": np.concatenate(out_c).astype("int64"),
+        "similarity": np.concatenate(out_s).astype("float64"),
+    })
+
+
+def _pair_top_k(k: int):
     def top_k(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["role"] == "q"]
-        c = pdf[pdf["role"] == "c"]
-        if q.empty or c.empty:
+        lo, hi = int(pdf["lo"].iloc[0]), int(pdf["hi"].iloc[0])
+        left = pdf[pdf["block"] == lo]
+        right = pdf[pdf["block"] == hi]
+        if left.empty or right.empty:
             return pd.DataFrame({"vec_id": [], "neighbor_id": [], "similarity": []})
-        qm = np.vstack(q["vec"].to_numpy())
-        cm = np.vstack(c["vec"].to_numpy())
-        qid = q["id"].to_numpy()
-        cid = c["id"].to_numpy()
-        sims = (qm @ cm.T) / np.outer(np.linalg.norm(qm, axis=1), np.linalg.norm(cm, axis=1))
-        sims[qid[:, None] == cid[None, :]] = -np.inf
-        keep = min(k, len(cid))
-        out_q, out_c, out_s = [], [], []
-        for i in range(len(qid)):
-            row = sims[i]
-            # Order by similarity descending, then candidate id ascending.
-            order = np.lexsort((cid, -row))[:keep]
-            order = order[np.isfinite(row[order])]
-            out_q.append(np.full(len(order), qid[i]))
-            out_c.append(cid[order])
-            out_s.append(row[order])
-        return pd.DataFrame({
-            "vec_id": np.concatenate(out_q).astype("int64"),
-            "neighbor_id": np.concatenate(out_c).astype("int64"),
-            "similarity": np.concatenate(out_s).astype("float64"),
-        })
+        lm = np.vstack(left["vec"].to_numpy())
+        rm = np.vstack(right["vec"].to_numpy())
+        lid = left["id"].to_numpy()
+        rid = right["id"].to_numpy()
+        # One matrix product serves both directions of the block pair.
+        sims = (lm @ rm.T) / np.outer(np.linalg.norm(lm, axis=1), np.linalg.norm(rm, axis=1))
+        parts = [_best(lid, rid, sims, k)]
+        if lo != hi:
+            parts.append(_best(rid, lid, sims.T, k))
+        return pd.concat(parts, ignore_index=True)
 
     return top_k
 
 
-def cosine_top_k(df: DataFrame, id_col: str, vec_col: str, k: int = 10, block_rows: int = 2048) -> DataFrame:
+def cosine_top_k(df: DataFrame, id_col: str, vec_col: str, k: int = 10, block_rows: int = 4096) -> DataFrame:
     """(vec_id, rank, neighbor_id, similarity): the k most similar other vectors of the same length.
 
     Ties are broken by neighbour id ascending.  Vectors that are empty, hold
@@ -75,13 +86,12 @@ def cosine_top_k(df: DataFrame, id_col: str, vec_col: str, k: int = 10, block_ro
     vectors = usable_vectors(df, id_col, vec_col)
     n = vectors.count()
     blocks = max(1, math.ceil(n / block_rows))
-    others = F.sequence(F.lit(0), F.lit(blocks - 1))
     keyed = vectors.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-    as_query = keyed.select(F.col("block").alias("qb"), F.explode(others).alias("cb"), "dim", "id", "vec",
-                            F.lit("q").alias("role"))
-    as_candidate = keyed.select(F.explode(others).alias("qb"), F.col("block").alias("cb"), "dim", "id", "vec",
-                                F.lit("c").alias("role"))
-    partial = as_query.unionByName(as_candidate).groupBy("qb", "cb", "dim").applyInPandas(_block_top_k(k), _OUT)
+    pairs = keyed.select("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"),
+                         "dim", "id", "vec").select(
+        F.least("block", "other").alias("lo"), F.greatest("block", "other").alias("hi"),
+        "block", "dim", "id", "vec")
+    partial = pairs.groupBy("lo", "hi", "dim").applyInPandas(_pair_top_k(k), _OUT)
     order = Window.partitionBy("vec_id").orderBy(F.desc("similarity"), F.asc("neighbor_id"))
     return (
         partial.withColumn("rank", F.row_number().over(order))

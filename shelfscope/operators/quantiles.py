@@ -13,7 +13,8 @@ buffer; here no task ever holds more than one value bucket:
 3. total the counts per bucket and turn them into cumulative offsets (at most
    ``buckets`` rows per group);
 4. for every requested position find its bucket, and rank values only inside
-   the few buckets that hold a requested position.
+   the few buckets that hold a requested position (a window per bucket and
+   position, at most about one bucket of distinct values per task).
 """
 
 from __future__ import annotations
@@ -75,7 +76,7 @@ def exact_quantiles(
     bucketed = keyed_join(counts, bounds, g).withColumn(
         "bucket",
         F.aggregate("bounds", F.lit(0), lambda acc, b: acc + F.when(b < F.col("v"), 1).otherwise(0)),
-    ).drop("bounds")
+    ).drop("bounds", "n")
 
     per_bucket = bucketed.groupBy(*g, "bucket").agg(F.sum("c").alias("bc"))
     running = Window.partitionBy(*g).orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
@@ -106,18 +107,17 @@ def exact_quantiles(
     ).select(*g, "n", "p", "frac", "side", "pos", F.col("hit.bucket").alias("bucket"),
              F.col("hit.start").alias("start"))
 
-    wanted = located.select(*g, "bucket").distinct()
+    # Pair each value of a bucket holding a wanted position with that position,
+    # rank the bucket's values, and keep the value covering the position.
     keys = g + ["bucket"]
-    candidates = keyed_join(bucketed, wanted, keys, "left_semi")
-    in_bucket = Window.partitionBy(*keys).orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    candidates = candidates.withColumn("upto", F.sum("c").over(in_bucket)).withColumn(
-        "from", F.col("upto") - F.col("c")
-    )
-    candidates = candidates.select(*keys, F.col("v").alias("cv"), "from", "upto")
+    paired = keyed_join(bucketed, located, keys, "inner")
+    in_bucket = Window.partitionBy(*keys, "p", "side").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     offset = F.col("pos") - F.col("start")
-    picked = keyed_join(
-        located, candidates, keys, "inner", (offset >= F.col("from")) & (offset < F.col("upto"))
-    ).select(*g, "p", "n", "frac", "side", F.col("cv").alias("v"))
+    picked = (
+        paired.withColumn("upto", F.sum("c").over(in_bucket))
+        .where((offset >= F.col("upto") - F.col("c")) & (offset < F.col("upto")))
+        .select(*g, "p", "n", "frac", "side", "v")
+    )
     pivot = picked.groupBy(*g, "p", "n", "frac").agg(
         F.max(F.when(F.col("side") == "lo", F.col("v"))).alias("x_lo"),
         F.max(F.when(F.col("side") == "hi", F.col("v"))).alias("x_hi"),
