@@ -15,7 +15,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from shelfscope.functions.literals import decode_categories, decode_related, decode_sales_rank
 from shelfscope.operators.encoding import category_indexer, fit_encoding, mean_vector
@@ -30,7 +29,7 @@ from shelfscope.operators.text import (
     vocabulary,
     word_vectors,
 )
-from shelfscope.session import fresh_path
+from shelfscope.session import fresh_path, scratch_root
 from shelfscope.sources.sinks import write_summary_json
 from shelfscope.sources.tables import load_table
 
@@ -144,17 +143,18 @@ def rating_model(train: DataFrame, test: DataFrame, depth: int = 5) -> DataFrame
 
 
 def rating_model_selection(train: DataFrame, test: DataFrame, depths: Sequence[int] = DEPTHS) -> DataFrame:
-    """Fit each depth on 75% of train, pick by validation RMSE, report the pick's test RMSE."""
-    labelled = with_vectors(feature_split(train)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fit_part = labelled.where(F.col("split") == "train")
-        valid_part = labelled.where(F.col("split") == "validation")
-        models = fit_depths(fit_part, list(depths))
-        result = select_depth(models, valid_part, with_vectors(test))
-        rows = result.collect()
-    finally:
-        labelled.unpersist()
-    return train.sparkSession.createDataFrame(rows, result.schema)
+    """Fit each depth on 75% of train, pick by validation RMSE, report the pick's test RMSE.
+
+    The labelled split is checkpointed to the shared checkpoint folder before
+    the fits, so every fit and the validation see the same rows even if an
+    executor is lost and a partition has to be recomputed.
+    """
+    scratch_root(train.sparkSession)
+    labelled = with_vectors(feature_split(train)).checkpoint(eager=True)
+    fit_part = labelled.where(F.col("split") == "train")
+    valid_part = labelled.where(F.col("split") == "validation")
+    models = fit_depths(fit_part, list(depths))
+    return select_depth(models, valid_part, with_vectors(test))
 
 
 # ---------------------------------------------------------------- jobs
