@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfscope.functions.hashing import unit_hash
 from shelfscope.functions.literals import (
     decode_categories,
     decode_failed,
@@ -26,6 +25,7 @@ from shelfscope.functions.missing import valid_number
 from shelfscope.functions.stats import feature_stats
 from shelfscope.operators.joins import lookup_join
 from shelfscope.operators.quantiles import exact_quantiles
+from shelfscope.operators.sampling import sample_rows
 from shelfscope.session import fresh_path
 from shelfscope.sources.sinks import write_single_text, write_summary_json
 from shelfscope.sources.tables import load_table
@@ -417,7 +417,7 @@ def category_price_stats(products: DataFrame) -> DataFrame:
 
 def product_sample(products: DataFrame, fraction: float = 0.1, seed: int = SAMPLE_SEED) -> DataFrame:
     """Rows whose id hash u lies below ``fraction``; the same for any partitioning."""
-    return products.withColumn("u", unit_hash(F.col("asin"), seed)).where(F.col("u") < F.lit(fraction))
+    return sample_rows(products, fraction, seed, key=F.col("asin"), hash_col="u")
 
 
 def sampled_price_quantile(products: DataFrame, p: float = 0.5, fraction: float = 0.1,
