@@ -228,7 +228,7 @@ def run_data_audit(spark: SparkSession, reviews: DataFrame, products: DataFrame,
     """
     started = time.monotonic()
     answers_path = f"{output_dir}/answers"
-    audit_answers(reviews, products).write.mode("overwrite").parquet(answers_path)
+    audit_answers(reviews, products).write.parquet(answers_path)
     answers = spark.read.parquet(answers_path)
     runtime = time.monotonic() - started
     write_single_text(audit_document(answers, runtime), f"{output_dir}/document")

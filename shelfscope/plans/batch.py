@@ -22,7 +22,8 @@ from shelfscope.sources.sinks import write_summary_json
 from shelfscope.sources.tables import load_table
 
 
-def run_feature_tasks(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+def run_feature_tasks(spark: SparkSession, data_dir: str, output_dir: str, mode: str = "errorifexists") -> DataFrame:
+    """Run the eight tasks; ``mode='overwrite'`` replaces the results of an earlier run in ``output_dir``."""
     inputs = features.load_feature_inputs(spark, data_dir)
     raw_products = load_table(spark, data_dir, "product_meta")
     processed = inputs["product_processed"]
@@ -46,10 +47,10 @@ def run_feature_tasks(spark: SparkSession, data_dir: str, output_dir: str) -> Da
     for name, build in tasks:
         started = time.monotonic()
         path = f"{output_dir}/{name}"
-        write_summary_json(build(), path)
+        write_summary_json(build(), path, mode)
         summary.append((name, path, round(time.monotonic() - started, 3)))
     runs = spark.createDataFrame(summary, "task_name string, output_path string, time_sec double")
-    runs.coalesce(1).write.mode("overwrite").json(f"{output_dir}/run_summary")
+    runs.coalesce(1).write.mode(mode).json(f"{output_dir}/run_summary")
     return spark.read.schema(runs.schema).json(f"{output_dir}/run_summary").withColumn(
         "written", F.lit(True))
 

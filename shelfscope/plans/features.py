@@ -176,7 +176,7 @@ def title_embeddings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synonyms of the query words; the model and a record with the counts are written alongside."""
     model, synonyms, counts = title_embeddings(_processed(spark, data_dir))
     if model is not None:
-        model.write().overwrite().save(fresh_path(spark, "title_word2vec"))
+        model.write().save(fresh_path(spark, "title_word2vec"))
     write_summary_json(synonym_record(synonyms, counts), fresh_path(spark, "title_embeddings"))
     return synonyms
 

@@ -30,8 +30,13 @@ def catalog_csv_overrides_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_json_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the rating summary as one JSON file (overwriting), and read it back with its schema."""
+    """Write the rating summary as one JSON file, replacing an earlier result, and read it back.
+
+    The folder is made for this run; the first write leaves an empty result
+    there and the second replaces it, as a re-run of the task would.
+    """
     summary = product_ratings_summary_job(spark, data_dir)
     path = fresh_path(spark, "summary_json")
-    write_summary_json(summary, path)
+    write_summary_json(summary.limit(0), path)
+    write_summary_json(summary, path, mode="overwrite")
     return read_summary_json(spark, path, summary.schema)

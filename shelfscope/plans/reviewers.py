@@ -205,9 +205,9 @@ def review_parsed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_parsed(_reviews(spark, data_dir))
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -56,10 +56,10 @@ def catalog_reasons(products: DataFrame) -> DataFrame:
     return products.withColumn("reasons", reasons)
 
 
-def write_partitioned(checked: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+def write_partitioned(checked: DataFrame, path: str, mode: str = "errorifexists") -> tuple[DataFrame, DataFrame]:
     """Write all rows once, partitioned by status; return (valid rows, quarantined rows with reasons)."""
     status = F.when(F.size("reasons") == 0, F.lit("valid")).otherwise(F.lit("quarantine"))
-    checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+    checked.withColumn("status", status).write.mode(mode).partitionBy("status").parquet(path)
     table = checked.sparkSession.read.schema(checked.schema.add("status", "string")).parquet(path)
     valid = table.where(F.col("status") == "valid").drop("status", "reasons")
     quarantine = table.where(F.col("status") == "quarantine").drop("status")

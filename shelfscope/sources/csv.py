@@ -17,9 +17,9 @@ from pyspark.sql import types as T
 _DIALECT = {"header": True, "quote": '"', "escape": '"'}
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     (
-        df.write.mode("overwrite")
+        df.write.mode(mode)
         .options(**_DIALECT)
         .option("quoteAll", True)
         .option("ignoreLeadingWhiteSpace", False)

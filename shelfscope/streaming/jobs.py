@@ -4,11 +4,12 @@ Each job is a streaming ``groupBy`` aggregation without a watermark: the
 per-key aggregates live in the state store of the query's checkpoint, so a
 late row (even years late) still updates its key and nothing is dropped for
 lateness.  The query runs in update mode; every micro-batch's changed keys
-are written to ``<sink>/batch_id=<n>`` with overwrite.  A batch that is
-re-run after a failure therefore replaces its own output, and the file
-source's log in the checkpoint makes a restarted query read only files it
-has not committed, so no row is lost or counted twice.  The current result
-is the latest row per key over all batch folders.
+are appended to ``<sink>/batch_id=<n>``.  The current result is the latest
+row per key over all batches, so a batch that is re-run after a failure
+(with the same input files and the same restored state, hence the same
+rows) changes nothing, and the file source's log in the checkpoint makes a
+restarted query read only files it has not committed: no row is lost or
+counted twice.
 
 On a cluster, give the state store the RocksDB provider
 (``spark.sql.streaming.stateStore.providerClass``) so state larger than
@@ -41,7 +42,7 @@ def run_update_stream(aggregated: DataFrame, checkpoint_dir: str, sink_dir: str)
     """Run the aggregation until every available file is processed; write changed keys per batch."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink_dir}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{sink_dir}/batch_id={batch_id}")
 
     query = (
         aggregated.writeStream.outputMode("update")

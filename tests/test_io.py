@@ -44,12 +44,23 @@ def test_catalog_csv_keeps_leading_zeros(spark):
     assert sorted(r["asin"] for r in back.collect()) == ["0000000007", "0000000042"]
 
 
+def test_json_sink_refuses_existing_output_unless_asked(spark):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    summary = spark.createDataFrame([(1,)], "x int")
+    path = tempfile.mkdtemp(prefix="json-") + "/task"
+    write_summary_json(summary, path)
+    with pytest.raises(AnalysisException):
+        write_summary_json(summary, path)
+
+
 def test_json_sink_overwrites_and_keeps_nulls(spark):
     summary = catalog.product_ratings_summary(catalog.product_ratings(fixtures.products(spark),
                                                                        fixtures.ratings(spark)))
     path = tempfile.mkdtemp(prefix="json-") + "/task_1"
     write_summary_json(summary.limit(0), path)
-    write_summary_json(summary, path)
+    write_summary_json(summary, path, mode="overwrite")
     back = read_summary_json(spark, path, summary.schema)
     assert back.collect() == summary.collect()
     text = "".join(r["value"] for r in spark.read.text(path).collect())
