@@ -2,9 +2,11 @@
 
 A cluster names a shared folder in ``spark.checkpoint.dir``; every job that
 writes intermediate tables, stream checkpoints or results puts them below it.
-Only when the session has no such setting (a local run or a test) is a fresh
-local folder created, and it is then also registered as the checkpoint folder
-of the SparkContext so ``DataFrame.checkpoint()`` works.
+Only when the session has no such setting and runs in local mode (a local run
+or a test) is a fresh local folder created; it is then also registered as the
+checkpoint folder of the SparkContext so ``DataFrame.checkpoint()`` works.
+A cluster session without the setting is refused: a folder on one machine is
+not visible to the executors.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ def scratch_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     app = spark.sparkContext.applicationId
     if app not in _LOCAL_ROOTS:
         root = tempfile.mkdtemp(prefix="shelfscope-")
