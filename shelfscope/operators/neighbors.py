@@ -35,29 +35,31 @@ def usable_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
     )
 
 
-def _best(qid: np.ndarray, cid: np.ndarray, sims: np.ndarray, k: int) -> pd.DataFrame:
-    """Each query's k most similar candidates (similarity descending, then candidate id ascending)."""
-    sims = np.where(qid[:, None] == cid[None, :], -np.inf, sims)
-    keep = min(k, len(cid))
-    out_q, out_c, out_s = [], [], []
-    for i in range(len(qid)):
-        row = sims[i]
-        order = np.lexsort((cid, -row))[:keep]
-        order = order[np.isfinite(row[order])]
-        out_q.append(np.full(len(order), qid[i]))
-        out_c.append(cid[order])
-        out_s.append(row[order])
-    if not out_q:
-        return pd.DataFrame({"vec_id": [], "neighbor_id": [], "similarity": []})
-    return pd.DataFrame({
-        "vec_id": np.concatenate(out_q).astype("int64"),
-        "neighbor_id": np.concatenate(out_c).astype("int64"),
-        "similarity": np.concatenate(out_s).astype("float64"),
-    })
-
-
 def _pair_top_k(k: int):
-    def top_k(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The per-group function.  Everything it calls is defined inside it, so it is shipped to the
+    Python workers by value and needs only numpy and pandas there, not this package."""
+
+    def best(qid, cid, sims):
+        # Each query's k most similar candidates: similarity descending, then candidate id ascending.
+        sims = np.where(qid[:, None] == cid[None, :], -np.inf, sims)
+        keep = min(k, len(cid))
+        out_q, out_c, out_s = [], [], []
+        for i in range(len(qid)):
+            row = sims[i]
+            order = np.lexsort((cid, -row))[:keep]
+            order = order[np.isfinite(row[order])]
+            out_q.append(np.full(len(order), qid[i]))
+            out_c.append(cid[order])
+            out_s.append(row[order])
+        if not out_q:
+            return pd.DataFrame({"vec_id": [], "neighbor_id": [], "similarity": []})
+        return pd.DataFrame({
+            "vec_id": np.concatenate(out_q).astype("int64"),
+            "neighbor_id": np.concatenate(out_c).astype("int64"),
+            "similarity": np.concatenate(out_s).astype("float64"),
+        })
+
+    def top_k(pdf):
         lo, hi = int(pdf["lo"].iloc[0]), int(pdf["hi"].iloc[0])
         left = pdf[pdf["block"] == lo]
         right = pdf[pdf["block"] == hi]
@@ -69,9 +71,9 @@ def _pair_top_k(k: int):
         rid = right["id"].to_numpy()
         # One matrix product serves both directions of the block pair.
         sims = (lm @ rm.T) / np.outer(np.linalg.norm(lm, axis=1), np.linalg.norm(rm, axis=1))
-        parts = [_best(lid, rid, sims, k)]
+        parts = [best(lid, rid, sims)]
         if lo != hi:
-            parts.append(_best(rid, lid, sims.T, k))
+            parts.append(best(rid, lid, sims.T))
         return pd.concat(parts, ignore_index=True)
 
     return top_k
