@@ -102,3 +102,66 @@ def test_pca_k_above_levels_fails_early(spark):
     df = spark.createDataFrame([("a", "x"), ("b", "y")], "asin string, category string")
     with pytest.raises(ValueError):
         features.category_encoding(df, k=15)
+
+
+def test_planted_words_end_up_close(spark):
+    import random
+
+    from shelfscope.operators.text import fit_word2vec, nearest_words, word_vectors
+
+    # Made-up titles: two topics whose words only ever appear with each other.
+    rng = random.Random(3)
+    topics = [[f"a{i}" for i in range(6)], [f"b{i}" for i in range(6)]]
+    rows = [(f"P{i}", " ".join(rng.sample(topics[i % 2], 5)), "c") for i in range(6000)]
+    processed = spark.createDataFrame(rows, "asin string, title string, category string")
+    model = fit_word2vec(tokenize_titles(processed), min_count=5, partitions=1)
+    top = nearest_words(word_vectors(model), ["a0", "b0"], k=3).collect()
+    assert {r["synonym"][0] for r in top if r["query_word"] == "a0"} == {"a"}
+    assert {r["synonym"][0] for r in top if r["query_word"] == "b0"} == {"b"}
+
+
+def test_nearest_words_agree_with_the_model_search(spark, sf01):
+    from shelfscope.operators.text import fit_word2vec, nearest_words, word_vectors
+
+    model = fit_word2vec(tokenize_titles(load_table(spark, sf01, "product_processed")))
+    ours = [(r["synonym"], r["similarity"])
+            for r in nearest_words(word_vectors(model), ["laptop"], k=10).orderBy("rank").collect()]
+    theirs = model.findSynonymsArray("laptop", 10)
+    assert [w for w, _ in ours] == [w for w, _ in theirs]
+    for (_, a), (_, b) in zip(ours, theirs):
+        assert a == pytest.approx(b, abs=1e-5)
+
+
+def test_pca_explained_variance_matches_numpy(spark, data_root):
+    import numpy as np
+
+    from shelfscope.operators.encoding import fit_encoding
+
+    processed = load_table(spark, f"{data_root}/sf0.01", "product_processed")
+    model = fit_encoding(processed, 15)
+    indexed = [int(r["category_index"]) for r in model.stages[0].transform(processed).collect()]
+    levels = len(model.stages[0].labelsArray[0])
+    onehot = np.zeros((len(indexed), levels))
+    onehot[np.arange(len(indexed)), indexed] = 1.0
+    eig = np.sort(np.linalg.eigvalsh(np.cov(onehot, rowvar=False)))[::-1]
+    ours = np.array(model.stages[-1].explainedVariance.toArray())
+    assert ours == pytest.approx(eig[:15] / eig.sum(), abs=1e-9)
+
+
+def test_deep_tree_predicts_group_means(spark):
+    rows = [([float(i % 3)], float((i * 7) % 5 + 1)) for i in range(300)]
+    df = spark.createDataFrame(rows, "features array<double>, overall double")
+    model = tree(5).fit(with_vectors(df))
+    preds = {r["features"][0]: r["prediction"] for r in model.transform(with_vectors(df)).collect()}
+    for x, p in preds.items():
+        group = [y for f, y in rows if f[0] == x]
+        assert p == pytest.approx(sum(group) / len(group))
+
+
+def test_rmse_agrees_with_the_evaluator(spark, sf01):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    train = with_vectors(load_table(spark, sf01, "ml_features_train"))
+    preds = tree(5).fit(train).transform(with_vectors(load_table(spark, sf01, "ml_features_test")))
+    want = RegressionEvaluator(labelCol="overall", metricName="rmse").evaluate(preds)
+    assert rmse(preds).first()["rmse"] == pytest.approx(want, rel=1e-12)
