@@ -12,6 +12,7 @@ through the Python driver.
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -236,10 +237,16 @@ def run_data_audit(spark: SparkSession, reviews: DataFrame, products: DataFrame,
 
 
 def read_audit_inputs_csv(spark: SparkSession, reviews_path: str, products_path: str,
-                          sampling_ratio: float = 1.0) -> tuple[DataFrame, DataFrame]:
-    """CSV inputs of the audit: reviews with inferred types, the catalog with ids and categories pinned to text."""
-    reviews = read_csv_typed(spark, reviews_path, infer_csv_schema(spark, reviews_path, sampling_ratio))
-    products = read_csv_with_overrides(spark, products_path, CATALOG_TEXT_COLUMNS, sampling_ratio)
+                          sampling_ratio: float = 1.0, null_tokens: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """CSV inputs of the audit: reviews with inferred types, the catalog with ids and categories pinned to text.
+
+    ``null_tokens`` (e.g. ``COMMON_NULL_TOKENS``) are read as missing, as the
+    tool that wrote the dump meant them.
+    """
+    reviews = read_csv_typed(spark, reviews_path, infer_csv_schema(spark, reviews_path, sampling_ratio),
+                             null_tokens=null_tokens)
+    products = read_csv_with_overrides(spark, products_path, CATALOG_TEXT_COLUMNS, sampling_ratio,
+                                       null_tokens=null_tokens)
     return reviews, products
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _DIALECT = {"header": True, "quote": '"', "escape": '"'}
@@ -28,9 +29,28 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     )
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
-    """Read with a declared schema (bound by position, header skipped)."""
-    return (
+# Texts that dump tools commonly write for a missing value; pass them as
+# ``null_tokens`` when a dump was written that way.
+COMMON_NULL_TOKENS = ("NA", "N/A", "NaN", "nan", "null", "NULL", "None", "<NA>")
+
+
+def null_tokens_to_null(df: DataFrame, tokens: Sequence[str]) -> DataFrame:
+    """Turn the listed texts into NULL in every string column."""
+    wanted = list(tokens)
+    return df.select(*[
+        F.when(~F.col(f.name).isin(wanted), F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in df.schema.fields
+    ])
+
+
+def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True,
+                   null_tokens: Sequence[str] = ()) -> DataFrame:
+    """Read with a declared schema (bound by position, header skipped).
+
+    ``null_tokens`` lists texts that mean a missing value in this dump.
+    """
+    df = (
         spark.read.schema(schema)
         .options(**_DIALECT)
         .option("multiLine", multi_line)
@@ -38,6 +58,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, multi_l
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    return null_tokens_to_null(df, null_tokens) if null_tokens else df
 
 
 def infer_csv_schema(spark: SparkSession, path: str, sampling_ratio: float = 1.0,
@@ -62,11 +83,12 @@ def pin_columns(schema: T.StructType, text_columns: Sequence[str]) -> T.StructTy
 
 
 def read_csv_with_overrides(spark: SparkSession, path: str, text_columns: Sequence[str],
-                            sampling_ratio: float = 1.0, multi_line: bool = True) -> DataFrame:
+                            sampling_ratio: float = 1.0, multi_line: bool = True,
+                            null_tokens: Sequence[str] = ()) -> DataFrame:
     """Infer types, then re-read with ``text_columns`` pinned to text.
 
     Casting after an inferred read is too late: an all-digit id would already
     have lost its leading zeros.
     """
     schema = pin_columns(infer_csv_schema(spark, path, sampling_ratio, multi_line), text_columns)
-    return read_csv_typed(spark, path, schema, multi_line)
+    return read_csv_typed(spark, path, schema, multi_line, null_tokens)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+
+import pytest
 import math
 import tempfile
 
@@ -90,3 +92,28 @@ def test_profile_from_csv_equals_profile_from_parquet(spark, data_root):
     got = reviewers.run_reviewer_profile_csv(spark, f"{folder}/reviews_csv", f"{folder}/profile")
     want = reviewers.reviewer_profile(reviews)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_audit_reads_csv_dumps_with_null_tokens(spark, data_root):
+    from shelfscope.plans.audit import audit_answers, read_audit_inputs_csv
+    from shelfscope.sources.csv import COMMON_NULL_TOKENS
+    from shelfscope.sources.tables import load_table
+
+    data_dir = f"{data_root}/sf0.001"
+    folder = tempfile.mkdtemp(prefix="audit-csv-")
+    reviews = load_table(spark, data_dir, "user_reviews")
+    products = load_table(spark, data_dir, "product_meta")
+    write_csv(reviews, f"{folder}/reviews")
+    write_csv(products, f"{folder}/products")
+    r, p = read_audit_inputs_csv(spark, f"{folder}/reviews", f"{folder}/products")
+    assert dict(p.dtypes)["asin"] == "string"
+    from_csv = {(x["question"], x["item"]): x["value"] for x in audit_answers(r, p).collect()}
+    direct = {(x["question"], x["item"]): x["value"] for x in audit_answers(reviews, products).collect()}
+    assert from_csv.keys() == direct.keys()
+    for key, value in direct.items():
+        assert from_csv[key] == pytest.approx(value, rel=1e-9, nan_ok=True) or (value is None and from_csv[key] is None)
+    # Made-up dump where a title was written as the text NA.
+    dump = spark.createDataFrame([("0001", "NA"), ("0002", "Kite")], "asin string, title string")
+    write_csv(dump, f"{folder}/tokens")
+    back = read_csv_typed(spark, f"{folder}/tokens", dump.schema, null_tokens=COMMON_NULL_TOKENS)
+    assert sorted(r["title"] or "" for r in back.collect()) == ["", "Kite"]
