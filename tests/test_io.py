@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import json
-
-import pytest
 import math
 import tempfile
 
+import pytest
+
 from shelfscope.plans import audit, catalog
 from shelfscope.sources.csv import read_csv_typed, read_csv_with_overrides, write_csv
 from shelfscope.sources.schemas import PRODUCT_META, USER_REVIEWS
@@ -47,7 +47,6 @@ def test_catalog_csv_keeps_leading_zeros(spark):
 
 
 def test_json_sink_refuses_existing_output_unless_asked(spark):
-    import pytest
     from pyspark.errors import AnalysisException
 
     summary = spark.createDataFrame([(1,)], "x int")
