@@ -32,12 +32,8 @@ SALT = "__salt"
 def hot_keys(fact: DataFrame, key: str, max_hot_keys: int = 1000) -> DataFrame:
     """Keys holding more than 1/max_hot_keys of all non-null fact rows (at most max_hot_keys rows)."""
     counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    total = counts.agg(F.sum("__n").alias("__total"))
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("__n") * F.lit(max_hot_keys) > F.col("__total"))
-        .select(key)
-    )
+    total = counts.agg(F.sum("__n")).scalar()
+    return counts.where(F.col("__n") * F.lit(max_hot_keys) > total).select(key)
 
 
 def lookup_join(

@@ -46,9 +46,10 @@ def select_depth(models: dict[int, DecisionTreeRegressionModel], valid: DataFram
     """
     rows = None
     for depth, model in sorted(models.items()):
-        v = rmse(model.transform(valid)).select(F.col("rmse").alias("valid_rmse"))
-        t = rmse(model.transform(test)).select(F.col("rmse").alias("test_all"))
-        row = v.crossJoin(t).select(F.lit(depth).alias("depth"), "valid_rmse", "test_all")
+        v = rmse(model.transform(valid)).scalar()
+        t = rmse(model.transform(test)).scalar()
+        row = valid.sparkSession.range(1).select(
+            F.lit(depth).alias("depth"), v.alias("valid_rmse"), t.alias("test_all"))
         rows = row if rows is None else rows.unionByName(row)
     best = F.row_number().over(Window.orderBy(F.asc_nulls_last("valid_rmse"), F.asc("depth"))) == 1
     return rows.withColumn("chosen", best).select(

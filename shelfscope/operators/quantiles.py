@@ -34,11 +34,13 @@ def keyed_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
     The right side's keys are renamed first, so both sides may come from one
     lineage without ambiguity; ``extra`` may refer to right-side columns by
-    name.  With no keys the right side must be a single row, which is
-    broadcast.
+    name.  With no keys the right side must be a single row, attached to
+    every left row as a scalar subquery.
     """
     if not keys:
-        joined = left.crossJoin(F.broadcast(right))
+        # A single-row right side is attached as a scalar subquery.
+        one = right.select(F.struct(*right.columns)).scalar()
+        joined = left.select("*", *[one[c].alias(c) for c in right.columns])
         return joined.where(extra) if extra is not None else joined
     renamed = right.withColumnsRenamed({k: f"__r_{k}" for k in keys})
     cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__r_{k}")) for k in keys])

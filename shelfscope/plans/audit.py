@@ -63,19 +63,19 @@ def rating_price_correlation(reviews: DataFrame, products: DataFrame) -> DataFra
     pts = pre.join(priced_products(products), "asin").select(
         F.col("overall").alias("x"), F.col("price").alias("y"), "w"
     )
-    first = pts.agg(
+    first = pts.agg(F.struct(
         F.sum("w").alias("n"),
         (F.sum(F.col("w") * F.col("x")) / F.sum("w")).alias("mx"),
         (F.sum(F.col("w") * F.col("y")) / F.sum("w")).alias("my"),
         F.min("x").alias("x_min"), F.max("x").alias("x_max"),
         F.min("y").alias("y_min"), F.max("y").alias("y_max"),
-    )
-    dx = F.col("x") - F.col("mx")
-    dy = F.col("y") - F.col("my")
-    second = pts.crossJoin(F.broadcast(first)).agg(
-        F.first("n").alias("n"),
-        F.first("x_min").alias("x_min"), F.first("x_max").alias("x_max"),
-        F.first("y_min").alias("y_min"), F.first("y_max").alias("y_max"),
+    )).scalar()
+    dx = F.col("x") - first["mx"]
+    dy = F.col("y") - first["my"]
+    second = pts.agg(
+        F.first(first["n"]).alias("n"),
+        F.first(first["x_min"]).alias("x_min"), F.first(first["x_max"]).alias("x_max"),
+        F.first(first["y_min"]).alias("y_min"), F.first(first["y_max"]).alias("y_max"),
         F.sum(F.col("w") * dx * dy).alias("sxy"),
         F.sum(F.col("w") * dx * dx).alias("sxx"),
         F.sum(F.col("w") * dy * dy).alias("syy"),

@@ -264,18 +264,18 @@ def category_also_viewed_mix(products: DataFrame) -> DataFrame:
 def impute_catalog(products: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
     """Fill missing prices with the mean and with an (observed) median, and empty titles with 'unknown'.
 
-    The two fill values come from one aggregation and reach every row through
-    a broadcast of that single row, so the plan stays lazy.
+    The two fill values come from one aggregation, used as a scalar subquery:
+    it runs once and its single row reaches every task, and the plan stays lazy.
     """
-    fills = products.where(_valid_price()).agg(
+    fills = products.where(_valid_price()).agg(F.struct(
         F.avg("price").alias("mean_fill"),
         F.percentile_approx("price", 0.5, accuracy).alias("median_fill"),
-    )
+    )).scalar()
     valid = _valid_price()
-    return products.crossJoin(F.broadcast(fills)).select(
+    return products.select(
         "asin",
-        F.when(valid, F.col("price")).otherwise(F.col("mean_fill")).alias("meanImputedPrice"),
-        F.when(valid, F.col("price")).otherwise(F.col("median_fill")).alias("medianImputedPrice"),
+        F.when(valid, F.col("price")).otherwise(fills["mean_fill"]).alias("meanImputedPrice"),
+        F.when(valid, F.col("price")).otherwise(fills["median_fill"]).alias("medianImputedPrice"),
         F.coalesce(F.nullif(F.col("title"), F.lit("")), F.lit("unknown")).alias("unknownImputedTitle"),
     )
 
@@ -366,10 +366,8 @@ def price_statistics(products: DataFrame) -> DataFrame:
         F.min(price).alias("min"),
         F.max(price).alias("max"),
     )
-    median = exact_quantiles(products, "price", [0.5]).select(F.col("value").alias("median"))
-    return base.join(F.broadcast(median), F.lit(True), "left").select(
-        "count", "mean", "std", "median", "min", "max"
-    )
+    median = exact_quantiles(products, "price", [0.5]).select("value").scalar()
+    return base.select("count", "mean", "std", median.alias("median"), "min", "max")
 
 
 def price_quantiles(products: DataFrame, probs=PRICE_QUANTILE_PROBS) -> DataFrame:
@@ -425,8 +423,8 @@ def sampled_price_quantile(products: DataFrame, p: float = 0.5, fraction: float
     """Exact interpolated price quantile over the hash-chosen sample."""
     sample = product_sample(products, fraction, seed)
     base = sample.agg(F.count(F.when(_valid_price(), F.col("price"))).alias("n"))
-    q = exact_quantiles(sample, "price", [p]).select(F.col("value").alias("median"))
-    return base.join(F.broadcast(q), F.lit(True), "left").select("n", "median")
+    q = exact_quantiles(sample, "price", [p]).select("value").scalar()
+    return base.select("n", q.alias("median"))
 
 
 def product_lookup(products: DataFrame, asin: str) -> DataFrame:

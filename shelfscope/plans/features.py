@@ -71,9 +71,9 @@ def title_embeddings(processed: DataFrame, query_words: Sequence[str] = QUERY_WO
     """Fit embeddings on titles; returns (model or None, synonyms, count_total, size_vocabulary) DataFrames."""
     tokens = tokenize_titles(processed)
     model = fit_word2vec(tokens)
-    counts = processed.agg(F.count(F.lit(1)).alias("count_total")).crossJoin(
-        vocabulary(tokens).agg(F.count(F.lit(1)).alias("size_vocabulary"))
-    )
+    size = vocabulary(tokens).agg(F.count(F.lit(1))).scalar()
+    counts = processed.agg(F.count(F.lit(1)).alias("count_total")).select(
+        "count_total", size.alias("size_vocabulary"))
     if model is None:
         empty = processed.sparkSession.createDataFrame(
             [], "query_word string, rank int, synonym string, similarity double")
@@ -86,7 +86,7 @@ def synonym_record(synonyms: DataFrame, counts: DataFrame) -> DataFrame:
     lists = synonyms.groupBy("query_word").agg(
         F.array_sort(F.collect_list(F.struct("rank", "synonym", "similarity"))).alias("synonyms")
     ).agg(F.map_from_entries(F.collect_list(F.struct("query_word", "synonyms"))).alias("synonyms"))
-    return counts.crossJoin(lists)
+    return counts.select("*", lists.scalar().alias("synonyms"))
 
 
 # ---------------------------------------------------------------- categories
@@ -97,14 +97,14 @@ def category_onehot_mean(processed: DataFrame) -> DataFrame:
     indexer = category_indexer().fit(processed)
     counts = processed.where(F.col("category").isNotNull()).groupBy("category").agg(
         F.count(F.lit(1)).alias("products"))
-    totals = processed.agg(
-        F.count(F.lit(1)).alias("count_total"), F.count("category").alias("indexed"))
-    return indexer.transform(counts).crossJoin(F.broadcast(totals)).select(
+    totals = processed.agg(F.struct(
+        F.count(F.lit(1)).alias("count_total"), F.count("category").alias("indexed"))).scalar()
+    return indexer.transform(counts).select(
         "category",
         F.col("category_index").cast("int").alias("category_index"),
         "products",
-        (F.col("products") / F.col("indexed")).alias("mean_onehot"),
-        "count_total",
+        (F.col("products") / totals["indexed"]).alias("mean_onehot"),
+        totals["count_total"].alias("count_total"),
     )
 
 
@@ -117,7 +117,12 @@ def category_encoding(processed: DataFrame, k: int = PCA_K) -> tuple[DataFrame,
         Summarizer.mean(F.col("categoryPCA")).alias("pca"),
     ).select(vector_to_array("onehot").alias("meanVector_categoryOneHot"),
              vector_to_array("pca").alias("meanVector_categoryPCA"))
-    summary = processed.agg(F.count(F.lit(1)).alias("count_total")).crossJoin(means)
+    mean_vectors = means.select(F.struct("*")).scalar()
+    summary = processed.agg(F.count(F.lit(1)).alias("count_total")).select(
+        "count_total",
+        mean_vectors["meanVector_categoryOneHot"].alias("meanVector_categoryOneHot"),
+        mean_vectors["meanVector_categoryPCA"].alias("meanVector_categoryPCA"),
+    )
     by_component = means.select(F.posexplode("meanVector_categoryPCA").alias("component", "mean"))
     return summary, by_component
 
