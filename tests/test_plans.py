@@ -45,3 +45,47 @@ def test_lookup_filter_reaches_the_scan(spark, data_dir):
     df = catalog.product_lookup(load_table(spark, data_dir, "product_meta"), "0000000036")
     text = plan(df)
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(asin,0000000036\)", text)
+
+
+def test_no_job_plan_pairs_all_rows(spark, data_dir):
+    from tests.test_oracles import JOBS
+
+    for name, job in sorted(JOBS.items()):
+        text = plan(job(spark, data_dir))
+        assert "CartesianProduct" not in text, name
+        assert "BroadcastNestedLoopJoin" not in text, name
+
+
+def test_salted_lookup_spreads_a_hot_key_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from shelfscope.operators.joins import hot_keys, lookup_join
+
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        # A third of the rows name one key; the rest spread over 5000 keys.
+        key = F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(
+            F.concat(F.lit("k"), (F.col("id") % 5000).cast("string")))
+        fact = spark.range(30000).select(key.alias("key"), F.col("id"))
+        dim = spark.range(5000).select(F.concat(F.lit("k"), F.col("id").cast("string")).alias("key"),
+                                       F.col("id").alias("label")).unionByName(
+            spark.createDataFrame([("hot", -1)], "key string, label long"))
+        assert [r["key"] for r in hot_keys(fact, "key").collect()] == ["hot"]
+        joined = lookup_join(fact, dim, "key", "inner", salts=16)
+        tagged = joined.select("key", F.spark_partition_id().alias("pid"))
+        spread = tagged.where(F.col("key") == "hot").select("pid").distinct().count()
+        assert joined.count() == 30000
+        assert spread > 1
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
