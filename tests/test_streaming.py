@@ -58,3 +58,24 @@ def test_daily_counts_use_utc_days(spark):
     df = spark.createDataFrame(rows, "unixReviewTime long, overall double")
     got = {str(r["review_date"]): (r["reviews"], r["mean_rating"]) for r in jobs.daily_review_updates(df).collect()}
     assert got == {"1970-01-01": (2, 4.0), "1970-01-02": (1, 4.0), "1969-12-31": (1, 1.0)}
+
+
+def test_late_rows_update_their_own_day(spark):
+    from shelfscope.sources.schemas import USER_REVIEWS
+
+    source = tempfile.mkdtemp(prefix="late-source-")
+    run = tempfile.mkdtemp(prefix="late-run-")
+    day = 86400
+
+    def rows(items):
+        return spark.createDataFrame(
+            [("U", "P", None, "[0, 0]", None, rating, None, t, "01 1, 2000") for t, rating in items], USER_REVIEWS)
+
+    rows([(10 * day, 5.0), (11 * day, 3.0)]).coalesce(1).write.mode("append").parquet(source)
+    first = jobs.run_review_daily_counts_stream(spark, source, f"{run}/ckpt", f"{run}/sink")
+    assert {str(r["review_date"]): r["reviews"] for r in first.collect()} == {"1970-01-11": 1, "1970-01-12": 1}
+    # A later file brings a row for an earlier day, two years after it.
+    rows([(10 * day + 5, 1.0), (800 * day, 4.0)]).coalesce(1).write.mode("append").parquet(source)
+    second = {str(r["review_date"]): (r["reviews"], r["mean_rating"])
+              for r in jobs.run_review_daily_counts_stream(spark, source, f"{run}/ckpt", f"{run}/sink").collect()}
+    assert second == {"1970-01-11": (2, 3.0), "1970-01-12": (1, 3.0), "1972-03-11": (1, 4.0)}
