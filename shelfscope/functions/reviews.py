@@ -7,34 +7,41 @@ from pyspark.sql import functions as F
 
 # '[h, t]': helpful votes, then all votes; blanks allowed around each number.
 HELPFUL_PATTERN = r"^\[\s*(\d+)\s*,\s*(\d+)\s*\]\z"
-# The review year is the last four characters of reviewTime, all digits.
-YEAR_PATTERN = r"\d{4}\z"
+DIGITS = "0123456789"
 
 
 def review_year(review_time: Column) -> Column:
-    """Integer year from the last four characters, NULL unless all four are digits."""
-    return F.when(
-        F.regexp_like(review_time, F.lit(YEAR_PATTERN)),
-        F.substring(review_time, -4, 4).cast("int"),
-    )
+    """Integer year from the last four characters, NULL unless all four are ASCII digits.
+
+    Checked without a regular expression: the last four characters, with
+    every digit removed, must leave nothing.
+    """
+    last4 = F.substring(review_time, -4, 4)
+    all_digits = (F.length(review_time) >= 4) & (F.translate(last4, DIGITS, "") == F.lit(""))
+    return F.when(all_digits, last4.cast("int"))
+
+
+def _vote_pair(helpful: Column) -> Column:
+    """'h,t' for a well-formed '[h, t]'; any other text comes back unchanged.
+
+    One regular-expression pass per row serves both numbers: a well-formed
+    text always changes (it loses its brackets), so a changed text is a match.
+    """
+    return F.regexp_replace(helpful, HELPFUL_PATTERN, "$1,$2")
 
 
 def helpful_valid(helpful: Column) -> Column:
-    return F.coalesce(F.regexp_like(helpful, F.lit(HELPFUL_PATTERN)), F.lit(False))
+    return F.coalesce(_vote_pair(helpful) != helpful, F.lit(False))
 
 
 def helpful_votes(helpful: Column) -> Column:
     """h of a well-formed '[h, t]', else NULL."""
-    return F.when(
-        helpful_valid(helpful), F.regexp_extract(helpful, HELPFUL_PATTERN, 1).try_cast("bigint")
-    )
+    return F.when(helpful_valid(helpful), F.substring_index(_vote_pair(helpful), ",", 1).try_cast("bigint"))
 
 
 def total_votes(helpful: Column) -> Column:
     """t of a well-formed '[h, t]', else NULL."""
-    return F.when(
-        helpful_valid(helpful), F.regexp_extract(helpful, HELPFUL_PATTERN, 2).try_cast("bigint")
-    )
+    return F.when(helpful_valid(helpful), F.substring_index(_vote_pair(helpful), ",", -1).try_cast("bigint"))
 
 
 def title_tokens(title: Column) -> Column:

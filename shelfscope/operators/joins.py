@@ -8,7 +8,10 @@ keys instead:
 1. *Hot keys* are those holding more than ``1 / max_hot_keys`` of all fact
    rows, so there are at most ``max_hot_keys`` of them.  They are found with
    one partially aggregated count and brought to the driver as a list whose
-   length is bounded by ``max_hot_keys``, whatever the data volume.
+   length is bounded by ``max_hot_keys``, whatever the data volume.  The
+   count may run over a sample of the fact's keys (``key_sample``, e.g. the
+   keys of a 1% sample of the source rows): which keys get salted changes
+   only how the work is spread, never the result.
 2. Fact rows of a hot key (and rows with a NULL key, which never match but
    would otherwise all land in one task) get a salt in ``[0, salts)`` taken
    from a hash of the row, so the salt is the same if a task is re-run.
@@ -43,14 +46,18 @@ def lookup_join(
     how: str = "left",
     max_hot_keys: int = 1000,
     salts: int = 64,
+    key_sample: DataFrame | None = None,
 ) -> DataFrame:
     """``fact.join(dim, key, how)`` for ``how`` in ('left', 'inner') with hot keys salted.
 
-    ``dim`` must hold each key at most once.
+    ``dim`` must hold each key at most once.  ``key_sample`` (a DataFrame with
+    the key column) replaces the fact for finding hot keys when the fact is
+    costly to compute twice.
     """
     if how not in ("left", "inner"):
         raise ValueError("lookup_join supports 'left' and 'inner' joins")
-    hot = [r[0] for r in hot_keys(fact, key, max_hot_keys).collect()]
+    counted = fact if key_sample is None else key_sample
+    hot = [r[0] for r in hot_keys(counted, key, max_hot_keys).collect()]
     if not hot:
         return fact.join(dim, key, how)
     is_hot = F.col(key).isin(hot)

@@ -32,6 +32,8 @@ from shelfscope.sources.tables import load_table
 
 # Accuracy of approximate medians: the rank error is at most n / accuracy.
 MEDIAN_ACCURACY = 100000
+# Share of catalog rows sampled to find popular listed products before a lookup.
+HOT_KEY_SAMPLE = 0.01
 SAMPLE_SEED = 102
 PRICE_QUANTILE_PROBS = (0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0)
 
@@ -158,10 +160,16 @@ def edge_list(products: DataFrame) -> DataFrame:
     )
 
 
+def _sampled(products: DataFrame) -> DataFrame:
+    """A repeatable sample of catalog rows, used only to find popular listed products."""
+    return products.sample(withReplacement=False, fraction=HOT_KEY_SAMPLE, seed=SAMPLE_SEED)
+
+
 def related_edges(products: DataFrame) -> DataFrame:
     """The edge list with dst_known, whether dst is a catalog product."""
     known = products.select(F.col("asin").alias("dst"), F.lit(True).alias("dst_known"))
-    joined = lookup_join(edge_list(products), known, "dst", "left")
+    joined = lookup_join(edge_list(products), known, "dst", "left",
+                         key_sample=edge_list(_sampled(products)))
     return joined.select(
         "src", "relation", "position", "dst", F.coalesce("dst_known", F.lit(False)).alias("dst_known")
     )
@@ -183,9 +191,16 @@ def product_in_degree(products: DataFrame) -> DataFrame:
     )
 
 
-def _neighbour_prices(edges: DataFrame, products: DataFrame) -> DataFrame:
+def _neighbour_prices(edges: DataFrame, products: DataFrame, sample_edges: DataFrame) -> DataFrame:
     """Edges whose dst is a product with a valid price, with that price."""
-    return lookup_join(edges, priced_products(products, "dst"), "dst", "inner")
+    return lookup_join(edges, priced_products(products, "dst"), "dst", "inner", key_sample=sample_edges)
+
+
+def _also_viewed_edges(products: DataFrame) -> DataFrame:
+    return products.select(
+        F.col("asin").alias("src"),
+        F.explode(F.try_element_at(decode_related(F.col("related")), F.lit("also_viewed"))).alias("dst"),
+    )
 
 
 def also_viewed_features(products: DataFrame) -> DataFrame:
@@ -195,7 +210,7 @@ def also_viewed_features(products: DataFrame) -> DataFrame:
     )
     edges = lists.select(F.col("asin").alias("src"), F.explode("ids").alias("dst"))
     means = (
-        _neighbour_prices(edges, products)
+        _neighbour_prices(edges, products, _also_viewed_edges(_sampled(products)))
         .groupBy("src")
         .agg(F.avg("price").alias("meanPriceAlsoViewed"))
         .withColumnRenamed("src", "asin")
@@ -218,7 +233,7 @@ def related_price_by_relation(products: DataFrame) -> DataFrame:
     lengths = lists.select("asin", "relation", F.array_size("ids").cast("bigint").alias("list_length"))
     edges = lists.select(F.col("asin").alias("src"), "relation", F.explode("ids").alias("dst"))
     priced = (
-        _neighbour_prices(edges, products)
+        _neighbour_prices(edges, products, edge_list(_sampled(products)))
         .groupBy("src", "relation")
         .agg(F.count(F.lit(1)).alias("priced_entries"), F.avg("price").alias("mean_price"))
         .withColumnRenamed("src", "asin")
@@ -245,7 +260,7 @@ def category_also_viewed_mix(products: DataFrame) -> DataFrame:
     )
     dst_cats = flatten_catalog(products).select(
         F.col("asin").alias("dst"), F.col("category").alias("dst_category"), F.lit(True).alias("known"))
-    with_dst = lookup_join(edges, dst_cats, "dst", "left")
+    with_dst = lookup_join(edges, dst_cats, "dst", "left", key_sample=_also_viewed_edges(_sampled(products)))
     same = F.col("known").isNotNull() & F.col("src_category").isNotNull() & (
         F.col("dst_category") == F.col("src_category"))
     return with_dst.groupBy("src_category").agg(

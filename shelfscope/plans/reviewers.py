@@ -226,21 +226,26 @@ def reviewer_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(reviewer_profile(_reviews(spark, data_dir)), fresh_path(spark, "reviewer_profile"))
 
 
+def _written_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile, written once as a table; summaries read it instead of recomputing it per pass."""
+    return write_table(reviewer_profile(_reviews(spark, data_dir)), fresh_path(spark, "reviewer_profile"))
+
+
 def reviewer_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact summary; also writes the rounded JSON report next to the other outputs."""
-    summary = reviewer_summary(reviewer_profile(_reviews(spark, data_dir)))
+    summary = reviewer_summary(_written_profile(spark, data_dir))
     table = write_table(summary, fresh_path(spark, "reviewer_summary"))
     write_single_text(summary_report(table), fresh_path(spark, "reviewer_summary_report"))
     return table
 
 
 def reviewer_summary_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reviewer_summary_approx(reviewer_profile(_reviews(spark, data_dir)))
+    return reviewer_summary_approx(_written_profile(spark, data_dir))
 
 
 def report_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviewer summary rendered as one JSON document, written as a single text file."""
-    report = summary_report(reviewer_summary(reviewer_profile(_reviews(spark, data_dir))))
+    report = summary_report(reviewer_summary(_written_profile(spark, data_dir)))
     path = fresh_path(spark, "report_json")
     write_single_text(report, path)
     return spark.read.text(path).withColumnRenamed("value", "report")

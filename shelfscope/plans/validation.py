@@ -28,7 +28,8 @@ def _reasons(*rules: tuple[F.Column, str]) -> F.Column:
 def review_reasons(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Every review row with ``reasons``: missing_key, bad_rating, bad_helpful, bad_year, unknown_product."""
     known = products.select("asin", F.lit(True).alias("__known"))
-    joined = lookup_join(reviews, known, "asin", "left")
+    sample = reviews.select("asin").sample(withReplacement=False, fraction=0.01, seed=102)
+    joined = lookup_join(reviews, known, "asin", "left", key_sample=sample)
     overall = F.col("overall")
 
     def empty(c: str) -> F.Column:
