@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,9 +55,15 @@ def run_update_stream(aggregated: DataFrame, checkpoint_dir: str, sink_dir: str)
     query.awaitTermination()
 
 
-def latest_per_key(spark: SparkSession, sink_dir: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The newest written row of each key across all batch folders."""
-    table = spark.read.parquet(sink_dir)
+def latest_per_key(spark: SparkSession, sink_dir: str, keys: Sequence[str], values: Sequence[str],
+                   schema: T.StructType | None = None) -> DataFrame:
+    """The newest written row of each key across all batch folders (empty before the first batch)."""
+    try:
+        table = spark.read.parquet(sink_dir)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema).select(*keys, *values)
     latest = F.max_by(F.struct(*values), F.col("batch_id"))
     return table.groupBy(*keys).agg(latest.alias("v")).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
@@ -94,24 +101,25 @@ def daily_review_updates(reviews: DataFrame) -> DataFrame:
 
 def run_product_ratings_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, sink_dir: str,
                                file_glob: str | None = None) -> DataFrame:
-    stream = read_stream(spark, source_dir, REVIEW_RATINGS, file_glob)
-    run_update_stream(product_ratings_updates(stream), checkpoint_dir, sink_dir)
-    return latest_per_key(spark, sink_dir, ["asin"], ["countRating", "meanRating"])
+    updates = product_ratings_updates(read_stream(spark, source_dir, REVIEW_RATINGS, file_glob))
+    run_update_stream(updates, checkpoint_dir, sink_dir)
+    return latest_per_key(spark, sink_dir, ["asin"], ["countRating", "meanRating"], updates.schema)
 
 
 def run_reviewer_profile_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, sink_dir: str,
                                 file_glob: str | None = None) -> DataFrame:
-    stream = read_stream(spark, source_dir, USER_REVIEWS, file_glob)
-    run_update_stream(reviewer_profile_updates(stream), checkpoint_dir, sink_dir)
+    updates = reviewer_profile_updates(read_stream(spark, source_dir, USER_REVIEWS, file_glob))
+    run_update_stream(updates, checkpoint_dir, sink_dir)
     return latest_per_key(spark, sink_dir, ["reviewerID"], [
-        "number_products_rated", "avg_ratings", "reviewing_since", "helpful_votes", "total_votes"])
+        "number_products_rated", "avg_ratings", "reviewing_since", "helpful_votes", "total_votes"],
+        updates.schema)
 
 
 def run_review_daily_counts_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, sink_dir: str,
                                    file_glob: str | None = None) -> DataFrame:
-    stream = read_stream(spark, source_dir, USER_REVIEWS, file_glob)
-    run_update_stream(daily_review_updates(stream), checkpoint_dir, sink_dir)
-    return latest_per_key(spark, sink_dir, ["review_date"], ["reviews", "mean_rating"])
+    updates = daily_review_updates(read_stream(spark, source_dir, USER_REVIEWS, file_glob))
+    run_update_stream(updates, checkpoint_dir, sink_dir)
+    return latest_per_key(spark, sink_dir, ["review_date"], ["reviews", "mean_rating"], updates.schema)
 
 
 def _paths(spark: SparkSession, name: str) -> tuple[str, str]:

@@ -79,3 +79,11 @@ def test_late_rows_update_their_own_day(spark):
     second = {str(r["review_date"]): (r["reviews"], r["mean_rating"])
               for r in jobs.run_review_daily_counts_stream(spark, source, f"{run}/ckpt", f"{run}/sink").collect()}
     assert second == {"1970-01-11": (2, 3.0), "1970-01-12": (1, 3.0), "1972-03-11": (1, 4.0)}
+
+
+def test_stream_over_an_empty_folder_gives_an_empty_result(spark):
+    source = tempfile.mkdtemp(prefix="empty-source-")
+    run = tempfile.mkdtemp(prefix="empty-run-")
+    got = jobs.run_product_ratings_stream(spark, source, f"{run}/ckpt", f"{run}/sink")
+    assert got.columns == ["asin", "countRating", "meanRating"]
+    assert got.count() == 0
