@@ -23,8 +23,8 @@ def test_tree_beats_the_training_mean(spark, sf01):
     test = load_table(spark, sf01, "ml_features_test")
     model_rmse = features.rating_model(train, test).first()["test_rmse"]
     mean = train.agg(F.avg("overall")).first()[0]
-    baseline = test.agg(F.sqrt(F.avg((F.col("overall") - F.lit(mean)) ** 2))).first()[0]
-    assert model_rmse < baseline
+    constant_rmse = test.agg(F.sqrt(F.avg((F.col("overall") - F.lit(mean)) ** 2))).first()[0]
+    assert model_rmse < constant_rmse
 
 
 def test_depth_selection_picks_the_lowest_and_ties_go_shallow(spark, sf01):
