@@ -30,18 +30,26 @@ def _vote_pair(helpful: Column) -> Column:
     return F.regexp_replace(helpful, HELPFUL_PATTERN, "$1,$2")
 
 
+def _vote_numbers(helpful: Column) -> tuple[Column, Column]:
+    pair = _vote_pair(helpful)
+    return (F.substring_index(pair, ",", 1).try_cast("bigint"),
+            F.substring_index(pair, ",", -1).try_cast("bigint"))
+
+
 def helpful_valid(helpful: Column) -> Column:
-    return F.coalesce(_vote_pair(helpful) != helpful, F.lit(False))
+    """True for '[h, t]' with both numbers non-negative integers that fit in 64 bits."""
+    h, t = _vote_numbers(helpful)
+    return F.coalesce((_vote_pair(helpful) != helpful) & h.isNotNull() & t.isNotNull(), F.lit(False))
 
 
 def helpful_votes(helpful: Column) -> Column:
-    """h of a well-formed '[h, t]', else NULL."""
-    return F.when(helpful_valid(helpful), F.substring_index(_vote_pair(helpful), ",", 1).try_cast("bigint"))
+    """h of a well-formed '[h, t]', else NULL (both numbers are NULL together)."""
+    return F.when(helpful_valid(helpful), _vote_numbers(helpful)[0])
 
 
 def total_votes(helpful: Column) -> Column:
-    """t of a well-formed '[h, t]', else NULL."""
-    return F.when(helpful_valid(helpful), F.substring_index(_vote_pair(helpful), ",", -1).try_cast("bigint"))
+    """t of a well-formed '[h, t]', else NULL (both numbers are NULL together)."""
+    return F.when(helpful_valid(helpful), _vote_numbers(helpful)[1])
 
 
 def title_tokens(title: Column) -> Column:
