@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
@@ -29,14 +30,22 @@ def rmse(predictions: DataFrame, label: str = "overall", prediction: str = "pred
     return predictions.agg(F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
-def fit_depths(train: DataFrame, depths: Sequence[int]) -> dict[int, DecisionTreeRegressionModel]:
-    """Fit one tree per depth over the same (persisted) training rows."""
+def fit_depths(train: DataFrame, depths: Sequence[int], parallelism: int = 4) -> dict[int, DecisionTreeRegressionModel]:
+    """Fit one tree per depth over the same training rows.
+
+    ``fitMultiple`` hands out fits through a thread-safe iterator; up to
+    ``parallelism`` threads pull from it, so the fits' Spark jobs run side by
+    side as a cross-validator's would.
+    """
     base = tree(depths[0])
-    maps = [{base.maxDepth: d} for d in depths]
-    models: dict[int, DecisionTreeRegressionModel] = {}
-    for index, model in base.fitMultiple(train, maps):
-        models[depths[index]] = model
-    return models
+    fits = base.fitMultiple(train, [{base.maxDepth: d} for d in depths])
+
+    def pull(_: int) -> tuple[int, DecisionTreeRegressionModel]:
+        return next(fits)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(depths)))) as pool:
+        fitted = list(pool.map(pull, range(len(depths))))
+    return {depths[index]: model for index, model in fitted}
 
 
 def select_depth(models: dict[int, DecisionTreeRegressionModel], valid: DataFrame, test: DataFrame) -> DataFrame:
