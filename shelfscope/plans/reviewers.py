@@ -186,7 +186,7 @@ def review_length_by_rating(reviews: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("reviews"),
         F.count("words").alias("texts"),
         F.avg("words").alias("mean_words"),
-        F.max("words").alias("max_words"),
+        F.max("words").cast("bigint").alias("max_words"),
     )
     medians = exact_quantiles(words, "words", [0.5], ["overall"]).select(
         "overall", F.col("value").alias("median_words"))
