@@ -104,3 +104,18 @@ def test_top_k_per_group_matches_sorting(spark):
         want.setdefault(g, []).append(i)
     assert {(r["g"], r["rank"], r["id"]) for r in got} == {
         (g, rank, i) for g, ids in want.items() for rank, i in enumerate(ids[:5], start=1)}
+
+
+def test_bucketed_quantiles_with_a_hot_value_and_default_buckets(spark):
+    import pandas as pd
+
+    rng = np.random.default_rng(9)
+    n = 60000
+    vals = rng.standard_t(3, n) * 100
+    vals[: n // 3] = 42.0  # a third of the rows hold one value
+    groups = rng.choice(["g1", "g2", "g3"], n, p=[0.6, 0.3, 0.1])
+    pdf = pd.DataFrame({"g": groups, "x": vals})
+    df = spark.createDataFrame(pdf)
+    probs = [0.0, 0.001, 0.25, 0.5, 0.75, 0.999, 1.0]
+    for r in exact_quantiles(df, "x", probs, ["g"], small_group_limit=0).collect():
+        assert r["value"] == pytest.approx(np.quantile(pdf.x[pdf.g == r["g"]].to_numpy(), r["p"]), rel=1e-9)
