@@ -34,7 +34,9 @@ def _norm(v):
     if isinstance(v, float) and math.isnan(v):
         return ("nan",)
     if isinstance(v, dict):
-        return tuple((k, _norm(x)) for k, x in v.items())
+        # Maps compare as Python dicts do: by content, not by order (collecting a map into a
+        # dict does not keep its entry order; order inside Spark is tested separately).
+        return tuple(sorted(((k, _norm(x)) for k, x in v.items()), key=repr))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):

@@ -96,3 +96,11 @@ def test_unit_hash_matches_md5_rule(spark):
     u = one(spark, lambda c: unit_hash(c, 102), "0000000036")
     expected = int(hashlib.md5(b"102:0000000036").hexdigest()[:8], 16) / 4294967296
     assert u == expected
+
+
+def test_decoded_maps_keep_text_order_inside_spark(spark):
+    text = "{'also_viewed': ['A'], 'buy_after_viewing': ['B'], 'also_bought': []}"
+    keys = one(spark, lambda c: F.map_keys(decode_related(c)), text)
+    assert keys == ["also_viewed", "buy_after_viewing", "also_bought"]
+    ranks = one(spark, lambda c: F.map_keys(decode_sales_rank(c)), "{'Toys': 9, 'Books': 1, 'Art': 5}")
+    assert ranks == ["Toys", "Books", "Art"]
