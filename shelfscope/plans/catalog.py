@@ -3,9 +3,11 @@
 The catalog (``product_meta``) holds one row per product id; its
 ``salesRank``, ``categories`` and ``related`` columns are Python-literal
 text.  Ratings (``review_ratings``) name products by id, with one very
-popular product holding a large share of the rows.  Every per-product feature
-below aggregates the many side first, so the join to the catalog is between
-tables with one row per key and no key is ever hot in a join.
+popular product holding a large share of the rows.  Per-product rating
+features aggregate the many side first, so their join to the catalog is
+between tables with one row per key.  Where every listed id must meet its
+product's price or category (the product-graph features), popular listed
+products are salted by :func:`shelfscope.operators.joins.lookup_join`.
 """
 
 from __future__ import annotations
