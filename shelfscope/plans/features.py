@@ -3,8 +3,9 @@
 Inputs are ``product_processed`` (cleaned title and root category per
 product), the model example tables ``ml_features_train`` /
 ``ml_features_test`` (ten numbers and a rating per example) and the fixed
-``embeddings`` vectors.  Model fitting is the only eager step; everything
-else returns lazy DataFrames.
+``embeddings`` vectors.  Model fitting, fetching the few query-word vectors
+and counting vectors to size the neighbour blocks are the eager steps;
+everything else returns lazy DataFrames.
 """
 
 from __future__ import annotations
