@@ -68,6 +68,17 @@ def latest_per_key(spark: SparkSession, sink_dir: str, keys: Sequence[str], valu
     return table.groupBy(*keys).agg(latest.alias("v")).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def compact_updates(spark: SparkSession, sink_dir: str, keys: Sequence[str], values: Sequence[str],
+                    target_dir: str) -> DataFrame:
+    """Write the current latest row per key as one table in a new folder and return it.
+
+    The sink grows by one folder per batch; readers can switch to the compacted
+    table, and the old batch folders can be retired by whoever owns them.
+    """
+    latest_per_key(spark, sink_dir, keys, values).write.parquet(target_dir)
+    return spark.read.parquet(target_dir)
+
+
 # ---------------------------------------------------------------- aggregations
 
 

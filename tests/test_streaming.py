@@ -87,3 +87,16 @@ def test_stream_over_an_empty_folder_gives_an_empty_result(spark):
     got = jobs.run_product_ratings_stream(spark, source, f"{run}/ckpt", f"{run}/sink")
     assert got.columns == ["asin", "countRating", "meanRating"]
     assert got.count() == 0
+
+
+def test_compacted_sink_equals_the_latest_rows(spark, data_root):
+    run = tempfile.mkdtemp(prefix="compact-run-")
+    source = tempfile.mkdtemp(prefix="compact-source-")
+    ratings = load_table(spark, f"{data_root}/sf0.001", "review_ratings")
+    half = F.pmod(F.xxhash64("reviewerID", "asin"), F.lit(2)) == 0
+    ratings.where(half).write.mode("append").parquet(source)
+    jobs.run_product_ratings_stream(spark, source, f"{run}/ckpt", f"{run}/sink")
+    ratings.where(~half).write.mode("append").parquet(source)
+    latest = jobs.run_product_ratings_stream(spark, source, f"{run}/ckpt", f"{run}/sink")
+    compacted = jobs.compact_updates(spark, f"{run}/sink", ["asin"], ["countRating", "meanRating"], f"{run}/compacted")
+    assert_same_rows(compacted.collect(), latest.collect())
