@@ -119,3 +119,18 @@ def test_bucketed_quantiles_with_a_hot_value_and_default_buckets(spark):
     probs = [0.0, 0.001, 0.25, 0.5, 0.75, 0.999, 1.0]
     for r in exact_quantiles(df, "x", probs, ["g"], small_group_limit=0).collect():
         assert r["value"] == pytest.approx(np.quantile(pdf.x[pdf.g == r["g"]].to_numpy(), r["p"]), rel=1e-9)
+
+
+def test_hash_split_and_seeded_sample(spark):
+    import hashlib
+
+    from shelfscope.operators.sampling import hash_split_label, sample_rows
+
+    df = spark.range(2000).select(F.concat(F.lit("P"), F.col("id").cast("string")).alias("asin"))
+    labels = {r["asin"]: r["split"] for r in hash_split_label(df, F.col("asin"), 0.25, 42).collect()}
+    for asin, split in labels.items():
+        u = int(hashlib.md5(f"42:{asin}".encode()).hexdigest()[:8], 16) / 4294967296
+        assert split == ("validation" if u < 0.25 else "train")
+    first = {r["asin"] for r in sample_rows(df, 0.1, seed=7).collect()}
+    again = {r["asin"] for r in sample_rows(df, 0.1, seed=7).collect()}
+    assert first == again and first <= set(labels) and 100 <= len(first) <= 300
