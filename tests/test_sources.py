@@ -19,3 +19,13 @@ def test_loaders_use_the_declared_schemas(spark, data_root):
         assert [(f.name, f.dataType) for f in df.schema.fields] == \
             [(f.name, f.dataType) for f in TABLE_SCHEMAS[name].fields]
     assert load_table(spark, f"{data_root}/sf0.001/", "product_meta").count() > 0
+
+
+def test_feature_inputs_carry_decoded_catalog_columns(spark, data_root):
+    from shelfscope.plans.features import load_feature_inputs
+    from shelfscope.sources.schemas import CATEGORIES_TYPE, RELATED_TYPE, SALES_RANK_TYPE
+
+    products = load_feature_inputs(spark, f"{data_root}/sf0.001")["product_meta"]
+    types = {f.name: f.dataType for f in products.schema.fields}
+    assert (types["salesRank"], types["categories"], types["related"]) == (SALES_RANK_TYPE, CATEGORIES_TYPE, RELATED_TYPE)
+    assert products.where("related IS NOT NULL").count() > 0
