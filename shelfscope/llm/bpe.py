@@ -33,9 +33,9 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD_START = re.compile(f" (?=[^{WHITE}])")
 # Distinct words whose ids a worker remembers, from one task to the next.
-REMEMBERED = 700_000
+REMEMBERED = 250_000
 # Characters of text that a task splits before it encodes their new words together.
-TEXTS_AT_ONCE = 4_000_000
+TEXTS_AT_ONCE = 1_500_000
 
 
 class Vocabulary:
@@ -93,7 +93,7 @@ class Vocabulary:
             else:
                 buckets.setdefault((len(piece) - 1).bit_length(), []).append(i)
         for width, members in buckets.items():
-            step = max(1, (1 << 20) >> width)
+            step = max(1, (1 << 18) >> width)
             for at in range(0, len(members), step):
                 self._merge(pieces, members[at : at + step], out)
         return out
