@@ -6,8 +6,8 @@ segments, together with its length, and looks up those of its own substrings tha
 of an equally long or slightly shorter line.  Letter counts rule out most wrong candidates inside the join; an edit distance
 along a narrow diagonal band, kept as bits of small integers, decides the rest.
 
-Only SQL functions run here.  Texts are shuffled by document alone; everything between is rows of hashes and
-positions.
+Only SQL functions run here.  It is all one plan, in which the texts are shuffled once, by document, and that
+shuffle is read again wherever lines are needed; everything between is rows of hashes and positions.
 """
 
 from __future__ import annotations
@@ -18,15 +18,13 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.substring_dedup import same_row
-from shelfscope.llm.tables import read_table, written
+from shelfscope.llm.tables import ROW, read_table, row_key, same_row
 
 # Shorter lines are left alone: two edits turn many of them into each other.
 MIN_CHARS = 20
 MAX_EDITS = 2
 # Frequent letters whose counts are compared, eight bits for each.
-LETTERS = "eantiros"
-ROW = ["__id", "__key"]
+LETTERS = "eantir"
 LINE = [*ROW, "pos"]
 
 
@@ -69,7 +67,14 @@ def count_difference(a: Column, b: Column) -> Column:
 
 
 def within_edits(a: Column, b: Column, max_edits: int) -> Column:
-    """Whether arrays of characters are at most ``max_edits`` edits apart.
+    """Whether two lines are at most ``max_edits`` edits apart."""
+    # As an element of an array, the split lines are computed once and not wherever they are used.
+    split = F.array(F.struct(F.split(a, "").alias("a"), F.split(b, "").alias("b")))
+    return F.exists(split, lambda pair: _band(pair["a"], pair["b"], max_edits))
+
+
+def _band(a: Column, b: Column, max_edits: int) -> Column:
+    """``within_edits`` for arrays of characters.
 
     Bit d of state e says that the characters of ``a`` read so far and d - max_edits more (or fewer) of ``b``
     match with at most e edits.  Each character of ``a`` updates all diagonals of the band at once.
@@ -79,9 +84,10 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
     states = [f"s{e}" for e in range(max_edits + 1)]
     begin = F.struct(*[F.lit(sum(1 << (max_edits + k) for k in range(e + 1))).alias(s) for e, s in enumerate(states)])
 
-    def step(state: Column, i: Column) -> Column:
-        char = F.get(a, i)
-        same = reduce(add, [F.when(char == F.get(b, i + (d - max_edits)), 1 << d).otherwise(0) for d in range(band)])
+    def same(char: Column, i: Column) -> Column:
+        return reduce(add, [F.when(char == F.get(b, i + (d - max_edits)), 1 << d).otherwise(0) for d in range(band)])
+
+    def step(state: Column, same: Column) -> Column:
         new = [state["s0"].bitwiseAND(same)]
         for e in range(1, max_edits + 1):
             fewer = state[f"s{e - 1}"]
@@ -90,28 +96,27 @@ def within_edits(a: Column, b: Column, max_edits: int) -> Column:
         return F.struct(*[n.alias(s) for n, s in zip(new, states)])
 
     gap = F.size(b) - F.size(a)
-    ends = F.aggregate(F.sequence(F.lit(0), F.size(a) - 1), begin, step, lambda s: s[states[-1]])
+    ends = F.aggregate(F.transform(a, same), begin, step, lambda s: s[states[-1]])
     return (F.abs(gap) <= max_edits) & (F.getbit(ends, gap + max_edits) == 1)
 
 
 def near_lines(lines: DataFrame, docs: DataFrame, max_edits: int) -> DataFrame:
     """(document, pos) of distinct ``lines`` that have an earlier distinct line within ``max_edits``."""
-    place = F.struct(*LINE)
     # The arrays come first, so that what stands beside them is computed once for each line and not for each key.
     stored, asked = (
-        lines.select(place.alias(side), letter_counts().alias(f"{side}_counts"), segment_keys(max_edits, lookup).alias("keys"))
-        .select(side, f"{side}_counts", F.explode("keys").alias("key"))
+        lines.select(*[F.col(c).alias(side + c) for c in LINE], letter_counts().alias(f"{side}_counts"), segment_keys(max_edits, lookup).alias("keys"))
+        .select(*[side + c for c in LINE], f"{side}_counts", F.explode("keys").alias("key"))
         for side, lookup in (("b", False), ("a", True)))
+    a, b = (F.struct(*[F.col(side + c).alias(c) for c in LINE]) for side in "ab")
     # One edit changes two counts by one at most.
-    alike = (F.col("a") != F.col("b")) & (count_difference(F.col("a_counts"), F.col("b_counts")) <= 2 * max_edits)
-    # The pairs are few and needed twice.
-    pairs = written(asked.join(stored, (asked["key"] == stored["key"]) & alike).select(
-        F.greatest("a", "b").alias("later"), F.least("a", "b").alias("earlier")).distinct(), "line-pairs")
+    alike = (a != b) & (count_difference(F.col("a_counts"), F.col("b_counts")) <= 2 * max_edits)
+    pairs = asked.join(stored, (asked["key"] == stored["key"]) & alike).select(
+        F.greatest(a, b).alias("later"), F.least(a, b).alias("earlier")).distinct()
     wanted = pairs.select(F.explode(F.array("later", "earlier")).alias("p")).groupBy(
         F.col("p.__id").alias("__id"), F.col("p.__key").alias("__key")).agg(F.collect_set("p.pos").alias("wanted"))
-    texts = lines_at(same_row(docs, wanted), "wanted").select(place.alias("p"), F.split("line", "").alias("chars"))
-    both = pairs.join(texts.select(F.col("p").alias("later"), F.col("chars").alias("x")), "later").join(
-        texts.select(F.col("p").alias("earlier"), F.col("chars").alias("y")), "earlier")
+    texts = lines_at(same_row(docs, wanted), "wanted").select(F.struct(*LINE).alias("p"), "line")
+    both = pairs.join(texts.select(F.col("p").alias("later"), F.col("line").alias("x")), "later").join(
+        texts.select(F.col("p").alias("earlier"), F.col("line").alias("y")), "earlier")
     return both.where(within_edits(F.col("x"), F.col("y"), max_edits)).select("later.*").distinct()
 
 
@@ -123,23 +128,23 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     position) is equal or within ``max_edits``, even if that one goes too.  A text that loses all lines
     becomes empty; a NULL text stays NULL and has no lines.  Rows with equal id and text count as one document.
     """
-    given = docs.withColumns({"__id": F.col(id_col), "__key": F.xxhash64(id_col, text_col)})
-    texts = given.select(*ROW, F.col(text_col).alias("__text"))
+    others = [c for c in docs.columns if c not in (id_col, text_col)]
+    texts = docs.select(
+        F.col(id_col).alias("__id"), row_key(id_col, text_col).alias("__key"), F.col(text_col).alias("__text"), *others)
     lines = texts.select(*ROW, F.posexplode(F.split("__text", "\n")).alias("pos", "line")).where(F.length("line") >= min_chars)
     first = lines.groupBy(F.xxhash64("line").alias("h"), F.hash("line").alias("g")).agg(F.min(F.struct(*LINE)).alias("p"))
     firsts = first.groupBy(F.col("p.__id").alias("__id"), F.col("p.__key").alias("__key")).agg(F.collect_list("p.pos").alias("firsts"))
     near = near_lines(lines_at(same_row(texts, firsts), "firsts"), texts, max_edits)
     nears = near.groupBy(*ROW).agg(F.collect_list("pos").alias("nears"))
-    judged = same_row(same_row(given.withColumn("__text", F.col(text_col)), firsts, "left"), nears, "left")
-    places = F.sequence(F.lit(0), F.size("__lines") - 1)
-    none = F.array().cast("array<int>")
+    places, none = F.sequence(F.lit(0), F.size("__lines") - 1), F.array().cast("array<int>")
     long_ = F.filter(places, lambda i: F.length(F.get("__lines", i)) >= min_chars)
     repeated = F.array_union(F.array_except(long_, F.coalesce("firsts", none)), F.coalesce("nears", none))
+    judged = same_row(same_row(texts, firsts, "left"), nears, "left")
     judged = judged.withColumn("__lines", F.split("__text", "\n")).withColumn("__gone", repeated)
     kept = F.transform(F.array_except(places, "__gone"), lambda i: F.get("__lines", i))
-    columns = {c: F.col(c) for c in docs.columns} | {text_col: F.array_join(kept, "\n")}
+    columns = {id_col: F.col("__id"), text_col: F.array_join(kept, "\n")}
     return judged.select(
-        *[c.alias(name) for name, c in columns.items()],
+        *[columns.get(c, F.col(c)).alias(c) for c in docs.columns],
         F.coalesce(F.size("__lines"), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.size("__gone"), F.lit(0)).cast("long").alias("n_removed_lines"))
 

@@ -25,12 +25,11 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.tables import read_table, written
+from shelfscope.llm.tables import ROW, read_table, row_key, same_row, written
 
 ANCHOR_WORDS = 6
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xBF58476D1CE4E5B9)
-ROW = ["__id", "__key"]
 
 
 class Sequence:
@@ -127,18 +126,13 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     return straight.select(*ROW, "first", "size").union(whole.select(*ROW, "first", "size")).union(alone)
 
 
-def same_row(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-    right = right.withColumnsRenamed({"__id": "__id2", "__key": "__key2"})
-    return left.join(right, left["__id"].eqNullSafe(right["__id2"]) & (left["__key"] == right["__key2"]), how).drop("__id2", "__key2")
-
-
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 35) -> DataFrame:
     """Per row: id, ``n_words``, ``n_removed`` and ``kept_text``, the kept words joined by single blanks.
 
     A word goes if some window of ``window`` words that covers it also starts at another place, in any
     document.  All occurrences go, the first included.  Texts without words, NULL among them, keep the empty text.
     """
-    given = docs.select(F.col(id_col).alias("__id"), F.xxhash64(id_col, text_col).alias("__key"), F.col(text_col).alias("__text"))
+    given = docs.select(F.col(id_col).alias("__id"), row_key(id_col, text_col).alias("__key"), F.col(text_col).alias("__text"))
     spans = repeated_spans(given, window)
     per_row = spans.groupBy(*ROW).agg(F.collect_list(F.struct("first", "size")).alias("spans"))
 
