@@ -24,7 +24,7 @@ from shelfscope.llm.tables import ROW, read_table, row_key, same_row
 MIN_CHARS = 20
 MAX_EDITS = 2
 # Frequent letters whose counts are compared, eight bits for each.
-LETTERS = "eantir"
+LETTERS = "eantiros"
 LINE = [*ROW, "pos"]
 
 
@@ -37,7 +37,7 @@ def lines_at(docs: DataFrame, positions: str) -> DataFrame:
 
 def segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
     """Start (from 1) and size of segment ``i`` of a line; the last segments take what doesn't divide evenly."""
-    size, short = F.floor(length / parts).cast("int"), parts - length % parts
+    size, short = ((length - length % parts) / parts).cast("int"), parts - length % parts
     return 1 + i * size + F.greatest(F.lit(0), i - short), size + F.when(i >= short, 1).otherwise(0)
 
 
@@ -102,10 +102,11 @@ def _band(a: Column, b: Column, max_edits: int) -> Column:
 
 def near_lines(lines: DataFrame, docs: DataFrame, max_edits: int) -> DataFrame:
     """(document, pos) of distinct ``lines`` that have an earlier distinct line within ``max_edits``."""
-    # The arrays come first, so that what stands beside them is computed once for each line and not for each key.
+    # The arrays come first, so that what stands beside them is computed once for each line and not for each key;
+    # the outer form of explode spares a filter that would compute all keys twice.
     stored, asked = (
         lines.select(*[F.col(c).alias(side + c) for c in LINE], letter_counts().alias(f"{side}_counts"), segment_keys(max_edits, lookup).alias("keys"))
-        .select(*[side + c for c in LINE], f"{side}_counts", F.explode("keys").alias("key"))
+        .select(*[side + c for c in LINE], f"{side}_counts", F.explode_outer("keys").alias("key"))
         for side, lookup in (("b", False), ("a", True)))
     a, b = (F.struct(*[F.col(side + c).alias(c) for c in LINE]) for side in "ab")
     # One edit changes two counts by one at most.

@@ -110,9 +110,10 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     """(document, first, size): runs of windows whose words also start elsewhere."""
     # Paths are needed twice, and cutting the texts costs more than storing them.
     all_paths = written(cut(docs, window), "paths")
-    anchors = all_paths.groupBy("anchor").agg(
+    # As a stored table, the anchors leave the join free to split a very common one over many tasks.
+    anchors = written(all_paths.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("n"), F.min("path").alias("low"), F.max("path").alias("high")
-    ).where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("branches"))
+    ).where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("branches")), "anchors")
     repeated = written(all_paths.join(anchors, "anchor"), "repeated-paths")
     straight, branching = repeated.where("not branches"), repeated.where("branches")
     distinct = branching.groupBy("anchor", "path").agg(

@@ -28,8 +28,8 @@ def written(df: DataFrame, kind: str) -> DataFrame:
 
 
 def row_key(id_col: str, text_col: str) -> Column:
-    """Tells rows with the same id apart by their texts.  Ids are nearly always unique, so a short hash does for them."""
-    return F.when(F.col(id_col).isNull(), F.xxhash64(text_col)).otherwise(F.hash(text_col).cast("long"))
+    """Tells rows with the same id apart by their texts.  Few rows share an id, so 32 bits do."""
+    return F.hash(text_col).cast("long")
 
 
 def same_row(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
