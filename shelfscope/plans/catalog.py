@@ -12,7 +12,7 @@ products are salted by :func:`shelfscope.operators.joins.lookup_join`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.literals import (
@@ -253,22 +253,22 @@ def category_also_viewed_mix(products: DataFrame) -> DataFrame:
     """Per root category of the listing product (NULL included): also-viewed entries, entries naming
     a catalog product, entries whose product shares the root category, and that share among known ones.
 
-    The listing product's category is read from its own row; only the listed
-    product's category needs a lookup, which salts popular listed products.
+    The listing product's category is read from its own row.  Entries are counted per category and
+    listed product before the lookup, so a popular product is a few rows there.
     """
     edges = products.select(
         root_category(decode_categories(F.col("categories"))).alias("src_category"),
         F.explode(F.try_element_at(decode_related(F.col("related")), F.lit("also_viewed"))).alias("dst"),
-    )
+    ).groupBy("src_category", "dst").agg(F.count(F.lit(1)).alias("n"))
     dst_cats = flatten_catalog(products).select(
         F.col("asin").alias("dst"), F.col("category").alias("dst_category"), F.lit(True).alias("known"))
-    with_dst = lookup_join(edges, dst_cats, "dst", "left", key_sample=_also_viewed_edges(_sampled(products)))
+    with_dst = edges.join(dst_cats, "dst", "left")
     same = F.col("known").isNotNull() & F.col("src_category").isNotNull() & (
         F.col("dst_category") == F.col("src_category"))
     return with_dst.groupBy("src_category").agg(
-        F.count(F.lit(1)).alias("entries"),
-        F.count("known").alias("known_entries"),
-        F.count_if(F.coalesce(same, F.lit(False))).alias("same_category"),
+        F.sum("n").alias("entries"),
+        F.sum(F.when(F.col("known"), F.col("n")).otherwise(0)).alias("known_entries"),
+        F.sum(F.when(same, F.col("n")).otherwise(0)).alias("same_category"),
     ).select(
         F.col("src_category").alias("category"), "entries", "known_entries", "same_category",
         F.try_divide(F.col("same_category").cast("double"), F.col("known_entries")).alias("same_share"),
@@ -354,8 +354,9 @@ def top_reviewed_products(ratings: DataFrame, products: DataFrame, k: int = 100)
     order = [F.desc("ratings"), F.asc("asin")]
     top = counts.orderBy(*order).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    titles = products.select("asin", "title")
-    return titles.join(F.broadcast(ranked), "asin", "right").select(
+    # An outer join can't broadcast the side it keeps, so the k ids first pick their titles from the catalog.
+    titles = products.select("asin", "title").join(F.broadcast(top.select("asin")), "asin")
+    return ranked.join(F.broadcast(titles), "asin", "left").select(
         "rank", "asin", "ratings", "mean_rating", "title"
     )
 
@@ -444,9 +445,9 @@ def sampled_price_quantile(products: DataFrame, p: float = 0.5, fraction: float
     return base.select("n", q.alias("median"))
 
 
-def product_lookup(products: DataFrame, asin: str) -> DataFrame:
+def product_lookup(products: DataFrame, asin: str | Column) -> DataFrame:
     """Catalog rows whose id equals ``asin`` exactly (a pushed-down Parquet filter)."""
-    return products.where(F.col("asin") == F.lit(asin))
+    return products.where(F.col("asin") == (F.lit(asin) if isinstance(asin, str) else asin))
 
 
 def product_preview(products: DataFrame, n: int = 5) -> DataFrame:
@@ -572,21 +573,10 @@ def sampled_price_quantile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampled_price_quantile(_products(spark, data_dir))
 
 
-def most_rated_product_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up the catalog row of the most-rated product id (ties by id).
-
-    The id is found by a top-1 over the ratings, so the lookup follows the
-    data instead of naming an id in code.
-    """
-    top = (
-        _ratings(spark, data_dir)
-        .groupBy("asin")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.desc("n"), F.asc("asin"))
-        .limit(1)
-        .select("asin")
-    )
-    return _products(spark, data_dir).join(F.broadcast(top), "asin", "left_semi")
+def product_lookup_job(spark: SparkSession, data_dir: str, asin: str | None = None) -> DataFrame:
+    """The catalog row of one product id; without an id, that of the smallest one."""
+    products = _products(spark, data_dir)
+    return product_lookup(products, products.agg(F.min("asin")).scalar() if asin is None else asin)
 
 
 def product_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -595,3 +585,15 @@ def product_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_also_viewed_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_also_viewed_mix(_products(spark, data_dir))
+
+
+def brand_variants(products: DataFrame) -> DataFrame:
+    """Per stored brand: its form in lower case without trailing blanks, its products, and how many spellings share that form."""
+    stored = products.where(F.col("brand").isNotNull()).groupBy("brand").agg(F.count(F.lit(1)).alias("products"))
+    folded = stored.withColumn("folded_brand", F.regexp_replace(F.lower("brand"), " +$", ""))
+    spellings = folded.groupBy("folded_brand").agg(F.count(F.lit(1)).alias("spellings"))
+    return folded.join(spellings, "folded_brand").select("folded_brand", "brand", "products", "spellings")
+
+
+def brand_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return brand_variants(_products(spark, data_dir))

@@ -9,8 +9,9 @@ costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from shelfscope.functions.reviews import helpful_votes, review_year, total_votes
 from shelfscope.operators.quantiles import approx_quantiles, exact_quantiles, keyed_join
@@ -154,9 +155,12 @@ def review_dedup(reviews: DataFrame) -> DataFrame:
 
 
 def repeat_reviews(reviews: DataFrame) -> DataFrame:
-    """(reviewer, product) pairs with two or more rows; distinct reviews counted apart from exact repeats."""
+    """(reviewer, product) pairs with two or more rows; distinct reviews counted apart from exact repeats.
+
+    A digest stands for the review text, so the shuffle doesn't carry whole texts.
+    """
     return (
-        review_dedup(reviews)
+        review_dedup(reviews.withColumn("reviewText", F.sha2("reviewText", 256)))
         .groupBy("reviewerID", "asin")
         .agg(
             F.sum("copies").alias("rows"),
@@ -282,3 +286,27 @@ def reviewer_rating_histogram_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def review_length_by_rating_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_length_by_rating(_reviews(spark, data_dir))
+
+
+def late_review_share(arrivals: DataFrame) -> DataFrame:
+    """Per UTC day of arrival: rows, those a day or more behind a review that arrived earlier, and their share.
+
+    The newest review seen before a second is the larger of two maxima: over all earlier days, a table with a
+    row per day, and over earlier seconds of the same day.
+    """
+    day = F.floor(F.col("unixArrivalTime") / 86400).cast("int").alias("day")
+    seconds = arrivals.groupBy("unixArrivalTime").agg(F.max("unixReviewTime").alias("newest")).select("*", day)
+
+    def before(window: WindowSpec) -> Column:
+        return F.max("newest").over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    days = seconds.groupBy("day").agg(F.max("newest").alias("newest")).select("day", before(Window.orderBy("day")).alias("past"))
+    seen = seconds.withColumn("today", before(Window.partitionBy("day").orderBy("unixArrivalTime"))).join(days, "day").select(
+        "unixArrivalTime", "day", F.greatest("past", "today").alias("seen"))
+    late = F.count_if(F.col("unixReviewTime") <= F.col("seen") - 86400)
+    return arrivals.join(seen, "unixArrivalTime").groupBy("day").agg(F.count(F.lit(1)).alias("reviews"), late.alias("late_reviews")).select(
+        F.date_from_unix_date("day").alias("arrival_date"), "reviews", "late_reviews", (F.col("late_reviews") / F.col("reviews")).alias("late_share"))
+
+
+def late_review_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_review_share(load_table(spark, data_dir, "review_arrivals"))

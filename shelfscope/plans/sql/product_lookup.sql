@@ -1,2 +1 @@
-WITH top AS (SELECT asin FROM review_ratings GROUP BY asin ORDER BY count(*) DESC, asin ASC LIMIT 1)
-SELECT asin, salesRank, imUrl, categories, title, description, price, related, brand FROM product_meta WHERE asin IN (SELECT asin FROM top)
+SELECT * FROM product_meta WHERE asin = (SELECT min(asin) FROM product_meta)

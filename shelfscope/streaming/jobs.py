@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from shelfscope.functions.reviews import helpful_votes, review_year, total_votes
 from shelfscope.session import fresh_path
 from shelfscope.sources.schemas import REVIEW_RATINGS, USER_REVIEWS
+from shelfscope.sources.tables import table_path
 
 
 def read_stream(spark: SparkSession, source_dir: str, schema: T.StructType, file_glob: str | None = None,
@@ -139,16 +140,16 @@ def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def product_ratings_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the ratings table file of ``data_dir`` through the incremental per-product ratings."""
+    """Stream the ratings table of ``data_dir``, a file or a folder, through the incremental per-product ratings."""
     checkpoint, sink = _paths(spark, "product_ratings")
-    return run_product_ratings_stream(spark, data_dir, checkpoint, sink, "review_ratings.parquet")
+    return run_product_ratings_stream(spark, f"{table_path(data_dir, 'review_ratings')}*", checkpoint, sink)
 
 
 def reviewer_profile_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint, sink = _paths(spark, "reviewer_profile")
-    return run_reviewer_profile_stream(spark, data_dir, checkpoint, sink, "user_reviews.parquet")
+    return run_reviewer_profile_stream(spark, f"{table_path(data_dir, 'user_reviews')}*", checkpoint, sink)
 
 
 def review_daily_counts_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint, sink = _paths(spark, "review_daily_counts")
-    return run_review_daily_counts_stream(spark, data_dir, checkpoint, sink, "user_reviews.parquet")
+    return run_review_daily_counts_stream(spark, f"{table_path(data_dir, 'user_reviews')}*", checkpoint, sink)

@@ -9,6 +9,7 @@ import duckdb
 
 TABLES = (
     "user_reviews",
+    "review_arrivals",
     "review_ratings",
     "product_meta",
     "product_processed",

@@ -100,3 +100,10 @@ def test_compacted_sink_equals_the_latest_rows(spark, data_root):
     latest = jobs.run_product_ratings_stream(spark, source, f"{run}/ckpt", f"{run}/sink")
     compacted = jobs.compact_updates(spark, f"{run}/sink", ["asin"], ["countRating", "meanRating"], f"{run}/compacted")
     assert_same_rows(compacted.collect(), latest.collect())
+
+
+def test_streams_read_tables_stored_as_folders(spark, tmp_path):
+    rows = spark.createDataFrame([("U1", "P1", 5.0), ("U2", "P1", 3.0), ("U1", "P2", 4.0)], "reviewerID string, asin string, overall float")
+    rows.repartition(2).write.parquet(f"{tmp_path}/review_ratings.parquet")
+    got = {r.asin: (r.countRating, r.meanRating) for r in jobs.product_ratings_stream_job(spark, str(tmp_path)).collect()}
+    assert got == {"P1": (2, 4.0), "P2": (1, 4.0)}
