@@ -57,7 +57,7 @@ def digits(value: Column) -> Column:
 def luhn(number: Column) -> Column:
     """Every second digit from the right counts double, and nines are cast out."""
     places = F.sequence(F.lit(1), F.length(number))
-    digit = lambda i: F.substring(F.reverse(number), i, F.lit(1)).cast("int")
+    digit = lambda i: F.substring(F.reverse(number), i, F.lit(1)).cast("int")
     total = F.aggregate(places, F.lit(0), lambda s, i: s + F.when(i % 2 == 1, digit(i)).otherwise(digit(i) * 2 - F.when(digit(i) > 4, 9).otherwise(0)))
     return total % 10 == 0
 
@@ -65,8 +65,8 @@ def luhn(number: Column) -> Column:
 def patterns(text: Column) -> Column:
     """Spans of all kinds by kind, then start."""
     none = F.array().cast(SPANS)
-    card = lambda v: F.length(digits(v)).between(16, 19) & luhn(digits(v))
-    phone = lambda v: F.length(digits(v)).between(8, 15)
+    card = lambda v: F.length(digits(v)).between(16, 19) & luhn(digits(v))
+    phone = lambda v: F.length(digits(v)).between(8, 15)
     return F.concat(
         F.when(F.contains(text, F.lit("@")), matches(text, EMAIL, 0, lambda v: F.lit(True))).otherwise(none),
         F.when(text.rlike(r"[0-9]\.[0-9]"), matches(text, IP, 1, lambda v: v.rlike(rf"^{PART}(?:\.{PART}){{3}}$"))).otherwise(none),
