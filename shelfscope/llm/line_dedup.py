@@ -23,15 +23,15 @@ from shelfscope.llm.tables import ROW, read_table, row_key, same_row
 # Shorter lines are left alone: two edits turn many of them into each other.
 MIN_CHARS = 20
 MAX_EDITS = 2
-# Frequent letters whose counts are compared, eight bits for each.
-LETTERS = "eantiros"
+# Frequent letters whose counts are compared, four bits for each.
+LETTERS = "eantirosdhlucmfp"
 LINE = [*ROW, "pos"]
 
 
-def lines_at(docs: DataFrame, positions: str) -> DataFrame:
-    """(document, pos, line) for the listed positions of each text."""
-    split = docs.select(*ROW, F.split("__text", "\n").alias("lines"), positions)
-    found = F.transform(positions, lambda pos: F.struct(pos.alias("pos"), F.get("lines", pos).alias("line")))
+def lines_at(docs: DataFrame, places: str) -> DataFrame:
+    """(document, place, line) for the listed places of each text, which are structs with a ``pos``."""
+    split = docs.select(*ROW, F.split("__text", "\n").alias("lines"), places)
+    found = F.transform(places, lambda p: F.struct(p.alias("place"), F.get("lines", p["pos"]).alias("line")))
     return split.select(*ROW, F.inline(found))
 
 
@@ -41,29 +41,29 @@ def segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
     return 1 + i * size + F.greatest(F.lit(0), i - short), size + F.when(i >= short, 1).otherwise(0)
 
 
-def segment_keys(max_edits: int, lookup: bool) -> Column:
-    """Hashes of a line's segments, or of the substrings that may match a segment of another line."""
-    parts, keys = max_edits + 1, []
-    for shorter in range(max_edits + 1) if lookup else [0]:
+def segment_keys(max_edits: int) -> Column:
+    """Hashes of a line's own ``max_edits + 1`` segments, then of its other substrings that may match a segment of another line."""
+    parts, own, others = max_edits + 1, [], []
+    for shorter in range(parts):
         length = F.length("line") - shorter
         for i in range(parts):
             start, size = segment(length, i, parts)
             # Edits before the segment move it by at most i, and those after it by at most what remains.
-            left = max(-i, shorter - (max_edits - i)) if lookup else 0
-            right = min(i, shorter + max_edits - i) if lookup else 0
-            keys += [F.xxhash64(F.lit(i), length, F.substring("line", start + move, size)) for move in range(left, right + 1)]
-    return F.array(*keys)
+            for move in range(max(-i, shorter - (max_edits - i)), min(i, shorter + max_edits - i) + 1):
+                key = F.xxhash64(F.lit(i), length, F.substring("line", start + move, size))
+                (others if shorter or move else own).append(key)
+    return F.array(*own, *others)
 
 
 def letter_counts() -> Column:
     counts = [F.length("line") - F.length(F.replace("line", F.lit(c), F.lit(""))) for c in LETTERS]
-    return reduce(add, [F.shiftleft(n.cast("long") % 256, 8 * k) for k, n in enumerate(counts)])
+    return reduce(add, [F.shiftleft(n.cast("long") % 16, 4 * k) for k, n in enumerate(counts)])
 
 
 def count_difference(a: Column, b: Column) -> Column:
-    """Sum of the differences of all letter counts, each modulo 256, so never more than the true sum."""
-    apart = [F.pmod(F.shiftright(a, 8 * k).bitwiseAND(F.lit(255)) - F.shiftright(b, 8 * k).bitwiseAND(F.lit(255)), F.lit(256)) for k in range(len(LETTERS))]
-    return reduce(add, [F.least(d, 256 - d) for d in apart])
+    """Sum of the differences of all letter counts, each modulo 16, so never more than the true sum."""
+    apart = [(F.shiftright(a, 4 * k).bitwiseAND(F.lit(15)) - F.shiftright(b, 4 * k).bitwiseAND(F.lit(15))).bitwiseAND(F.lit(15)) for k in range(len(LETTERS))]
+    return reduce(add, [F.least(d, 16 - d) for d in apart])
 
 
 def within_edits(a: Column, b: Column, max_edits: int) -> Column:
@@ -100,22 +100,28 @@ def _band(a: Column, b: Column, max_edits: int) -> Column:
     return (F.abs(gap) <= max_edits) & (F.getbit(ends, gap + max_edits) == 1)
 
 
-def near_lines(lines: DataFrame, docs: DataFrame, max_edits: int) -> DataFrame:
-    """(document, pos) of distinct ``lines`` that have an earlier distinct line within ``max_edits``."""
-    # The arrays come first, so that what stands beside them is computed once for each line and not for each key;
+def near_lines(lines: DataFrame, places: DataFrame, docs: DataFrame, max_edits: int) -> DataFrame:
+    """(document, pos) of distinct ``lines`` that have an earlier distinct line within ``max_edits``.
+
+    ``places`` has the hash ``h`` and first place of each line.  Lines meet by their hashes alone, which keeps
+    the many rows of keys short; only those that find a partner look up their places.
+    """
+    # The keys come first, so that what stands beside them is computed once for each line and not for each key;
     # the outer form of explode spares a filter that would compute all keys twice.
+    keys = segment_keys(max_edits)
     stored, asked = (
-        lines.select(*[F.col(c).alias(side + c) for c in LINE], letter_counts().alias(f"{side}_counts"), segment_keys(max_edits, lookup).alias("keys"))
-        .select(*[side + c for c in LINE], f"{side}_counts", F.explode_outer("keys").alias("key"))
-        for side, lookup in (("b", False), ("a", True)))
-    a, b = (F.struct(*[F.col(side + c).alias(c) for c in LINE]) for side in "ab")
+        lines.select(F.xxhash64("line").alias(side), F.col("place.counts").alias(f"{side}_counts"), used.alias("keys"))
+        .select(side, f"{side}_counts", F.explode_outer("keys").alias("key"))
+        for side, used in (("b", F.slice(keys, 1, max_edits + 1)), ("a", keys)))
     # One edit changes two counts by one at most.
-    alike = (a != b) & (count_difference(F.col("a_counts"), F.col("b_counts")) <= 2 * max_edits)
-    pairs = asked.join(stored, (asked["key"] == stored["key"]) & alike).select(
-        F.greatest(a, b).alias("later"), F.least(a, b).alias("earlier")).distinct()
+    alike = (F.col("a") != F.col("b")) & (count_difference(F.col("a_counts"), F.col("b_counts")) <= 2 * max_edits)
+    found = asked.join(stored, (asked["key"] == stored["key"]) & alike).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    for side in "ab":
+        found = found.join(places.select(F.col("h").alias(side), F.struct(*LINE).alias(f"{side}_place")), side)
+    pairs = found.select(F.greatest("a_place", "b_place").alias("later"), F.least("a_place", "b_place").alias("earlier"))
     wanted = pairs.select(F.explode(F.array("later", "earlier")).alias("p")).groupBy(
-        F.col("p.__id").alias("__id"), F.col("p.__key").alias("__key")).agg(F.collect_set("p.pos").alias("wanted"))
-    texts = lines_at(same_row(docs, wanted), "wanted").select(F.struct(*LINE).alias("p"), "line")
+        F.col("p.__id").alias("__id"), F.col("p.__key").alias("__key")).agg(F.collect_set(F.struct("p.pos")).alias("wanted"))
+    texts = lines_at(same_row(docs, wanted), "wanted").select(F.struct(*ROW, "place.pos").alias("p"), "line")
     both = pairs.join(texts.select(F.col("p").alias("later"), F.col("line").alias("x")), "later").join(
         texts.select(F.col("p").alias("earlier"), F.col("line").alias("y")), "earlier")
     return both.where(within_edits(F.col("x"), F.col("y"), max_edits)).select("later.*").distinct()
@@ -133,13 +139,14 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = docs.select(
         F.col(id_col).alias("__id"), row_key(id_col, text_col).alias("__key"), F.col(text_col).alias("__text"), *others)
     lines = texts.select(*ROW, F.posexplode(F.split("__text", "\n")).alias("pos", "line")).where(F.length("line") >= min_chars)
-    first = lines.groupBy(F.xxhash64("line").alias("h"), F.hash("line").alias("g")).agg(F.min(F.struct(*LINE)).alias("p"))
-    firsts = first.groupBy(F.col("p.__id").alias("__id"), F.col("p.__key").alias("__key")).agg(F.collect_list("p.pos").alias("firsts"))
-    near = near_lines(lines_at(same_row(texts, firsts), "firsts"), texts, max_edits)
+    marked = lines.select(F.xxhash64("line").alias("h"), F.hash("line").alias("g"), *LINE, letter_counts().alias("counts"))
+    first = marked.groupBy("h", "g").agg(F.min(F.struct(*LINE, "counts")).alias("p"))
+    firsts = first.groupBy(F.col("p.__id").alias("__id"), F.col("p.__key").alias("__key")).agg(F.collect_list(F.struct("p.pos", "p.counts")).alias("firsts"))
+    near = near_lines(lines_at(same_row(texts, firsts), "firsts"), first.select("h", "p.*"), texts, max_edits)
     nears = near.groupBy(*ROW).agg(F.collect_list("pos").alias("nears"))
     places, none = F.sequence(F.lit(0), F.size("__lines") - 1), F.array().cast("array<int>")
     long_ = F.filter(places, lambda i: F.length(F.get("__lines", i)) >= min_chars)
-    repeated = F.array_union(F.array_except(long_, F.coalesce("firsts", none)), F.coalesce("nears", none))
+    repeated = F.array_union(F.array_except(long_, F.coalesce("firsts.pos", none)), F.coalesce("nears", none))
     judged = same_row(same_row(texts, firsts, "left"), nears, "left")
     judged = judged.withColumn("__lines", F.split("__text", "\n")).withColumn("__gone", repeated)
     kept = F.transform(F.array_except(places, "__gone"), lambda i: F.get("__lines", i))
