@@ -3,9 +3,8 @@
 ``exact_quantiles`` returns the value at zero-based position ``h = (n - 1) * p``
 of the sorted values, interpolating linearly between neighbours, for any
 number of probabilities and optional group keys.  ``F.percentile`` gives the
-same answer but keeps every distinct value of a group in one aggregation
-buffer, so it is used only after a distinct-count check; otherwise no task
-ever holds more than one value bucket:
+same answer but gathers every distinct value of a group in one aggregation
+buffer; here no task ranks more than one bucket of values:
 
 1. count each distinct value (a partial aggregation, so repeated values and
    hot groups shrink before the shuffle);
@@ -60,42 +59,16 @@ def exact_quantiles(
     group_cols: Sequence[str] = (),
     buckets: int = 128,
     accuracy: int = 10000,
-    small_group_limit: int = 200_000,
 ) -> DataFrame:
     """Rows ``(*group_cols, p, value, n)``: interpolated quantiles of non-null, non-NaN values.
 
-    One cheap pass estimates the distinct values per group (HyperLogLog).  When
-    every group stays well below ``small_group_limit`` distinct values, Spark's
-    exact ``percentile`` answers in one aggregation: its buffer holds one entry
-    per distinct value, so the checked count bounds its memory.  Otherwise the
-    range-bucketed search below runs, which never holds a group in one task.
-
+    More ``buckets`` mean fewer distinct values to rank in one task.
     Groups without any value produce no rows; callers that need a NULL row for
     them left-join the result to their group list.
     """
     g = list(group_cols)
     v = F.col(value_col).cast("double")
     clean = df.select(*g, v.alias("v")).where(valid_number(F.col("v")))
-    if small_group_limit > 0:
-        widest = clean.groupBy(*g).agg(F.approx_count_distinct("v", 0.02).alias("d")).agg(F.max("d")).first()[0]
-        if widest is None or widest * 1.1 <= small_group_limit:
-            return _percentile_path(clean, g, probs)
-    return _bucketed_path(clean, g, probs, buckets, accuracy)
-
-
-def _percentile_path(clean: DataFrame, g: list[str], probs: Sequence[float]) -> DataFrame:
-    prob_list = [float(p) for p in probs]
-    agg = clean.groupBy(*g).agg(
-        F.percentile("v", F.array(*[F.lit(p) for p in prob_list])).alias("values"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    return agg.select(*g, F.posexplode("values").alias("i", "value"), "n").select(
-        *g, F.element_at(F.array(*[F.lit(p) for p in prob_list]), F.col("i") + 1).alias("p"),
-        "value", F.col("n").cast("bigint").alias("n"))
-
-
-def _bucketed_path(clean: DataFrame, g: list[str], probs: Sequence[float], buckets: int,
-                   accuracy: int) -> DataFrame:
     counts = clean.groupBy(*g, "v").agg(F.count(F.lit(1)).alias("c"))
 
     cut_points = [i / buckets for i in range(1, buckets)]

@@ -23,24 +23,28 @@ def test_exact_quantiles_match_numpy_global_and_grouped(spark):
     rows += [("nan-only", float("nan")), ("one", 5.0), ("a", None)]
     df = spark.createDataFrame(rows, "g string, x double")
     clean = [v for _, v in rows if v is not None and not math.isnan(v)]
-    for limit in (0, 200_000):  # the bucketed search, then the checked single aggregation
-        for r in exact_quantiles(df, "x", PROBS, buckets=16, small_group_limit=limit).collect():
-            assert r["value"] == pytest.approx(np.quantile(clean, r["p"]), rel=1e-12)
-            assert r["n"] == len(clean)
-        got = exact_quantiles(df, "x", PROBS, ["g"], buckets=16, small_group_limit=limit).collect()
-        assert {r["g"] for r in got} == {"a", "b", None, "one"}
-        for r in got:
-            sub = [v for g, v in rows if g == r["g"] and v is not None and not math.isnan(v)]
-            assert r["value"] == pytest.approx(np.quantile(sub, r["p"]), rel=1e-12)
+    whole = exact_quantiles(df, "x", PROBS, buckets=16).collect()
+    assert len(whole) == len(PROBS)
+    for r in whole:
+        assert r["value"] == pytest.approx(np.quantile(clean, r["p"]), rel=1e-12)
+        assert r["n"] == len(clean)
+    got = exact_quantiles(df, "x", PROBS, ["g"], buckets=16).collect()
+    assert {r["g"] for r in got} == {"a", "b", None, "one"}
+    for r in got:
+        sub = [v for g, v in rows if g == r["g"] and v is not None and not math.isnan(v)]
+        assert r["value"] == pytest.approx(np.quantile(sub, r["p"]), rel=1e-12)
+
+
+def test_exact_quantiles_of_no_values(spark):
+    empty = spark.createDataFrame([("a", None), ("b", float("nan"))], "g string, x double")
+    assert exact_quantiles(empty, "x", PROBS).collect() == exact_quantiles(empty, "x", PROBS, ["g"]).collect() == []
 
 
 def test_exact_quantiles_with_heavy_ties(spark):
     rows = [(1.0,)] * 500 + [(2.0,)] * 3 + [(3.0,)] * 500
     df = spark.createDataFrame(rows, "x double")
-    for limit in (0, 200_000):
-        got = {r["p"]: r["value"] for r in exact_quantiles(df, "x", [0.25, 0.5, 0.75], buckets=8,
-                                                           small_group_limit=limit).collect()}
-        assert got == {0.25: 1.0, 0.5: 2.0, 0.75: 3.0}
+    got = {r["p"]: r["value"] for r in exact_quantiles(df, "x", [0.25, 0.5, 0.75], buckets=8).collect()}
+    assert got == {0.25: 1.0, 0.5: 2.0, 0.75: 3.0}
 
 
 def test_approx_quantiles_are_observed_and_within_rank_bound(spark):
@@ -117,7 +121,7 @@ def test_bucketed_quantiles_with_a_hot_value_and_default_buckets(spark):
     pdf = pd.DataFrame({"g": groups, "x": vals})
     df = spark.createDataFrame(pdf)
     probs = [0.0, 0.001, 0.25, 0.5, 0.75, 0.999, 1.0]
-    for r in exact_quantiles(df, "x", probs, ["g"], small_group_limit=0).collect():
+    for r in exact_quantiles(df, "x", probs, ["g"]).collect():
         assert r["value"] == pytest.approx(np.quantile(pdf.x[pdf.g == r["g"]].to_numpy(), r["p"]), rel=1e-9)
 
 
