@@ -23,8 +23,9 @@ from shelfscope.llm.tables import ROW, read_table, row_key, same_row
 # Shorter lines are left alone: two edits turn many of them into each other.
 MIN_CHARS = 20
 MAX_EDITS = 2
-# Frequent letters whose counts are compared, four bits for each.
-LETTERS = "eantirosdhlucmfp"
+# Frequent letters whose counts are compared, and the bits kept of each count.
+LETTERS = "eantirosdhlucmfpgbvy"
+COUNT_BITS = 2
 LINE = [*ROW, "pos"]
 
 
@@ -49,7 +50,12 @@ def segment_keys(max_edits: int) -> Column:
         for i in range(parts):
             start, size = segment(length, i, parts)
             # Edits before the segment move it by at most i, and those after it by at most what remains.
-            for move in range(max(-i, shorter - (max_edits - i)), min(i, shorter + max_edits - i) + 1):
+            least = max(-i, shorter - (max_edits - i))
+            # Equally long lines ask for each other.  One of the two finds a segment moved to the right or not at all,
+            # as moves to the left in both directions take four edits.
+            if not shorter and max_edits < 4:
+                least = 0
+            for move in range(least, min(i, shorter + max_edits - i) + 1):
                 key = F.xxhash64(F.lit(i), length, F.substring("line", start + move, size))
                 (others if shorter or move else own).append(key)
     return F.array(*own, *others)
@@ -57,13 +63,14 @@ def segment_keys(max_edits: int) -> Column:
 
 def letter_counts() -> Column:
     counts = [F.length("line") - F.length(F.replace("line", F.lit(c), F.lit(""))) for c in LETTERS]
-    return reduce(add, [F.shiftleft(n.cast("long") % 16, 4 * k) for k, n in enumerate(counts)])
+    return reduce(add, [F.shiftleft(n.cast("long") % (1 << COUNT_BITS), COUNT_BITS * k) for k, n in enumerate(counts)])
 
 
 def count_difference(a: Column, b: Column) -> Column:
-    """Sum of the differences of all letter counts, each modulo 16, so never more than the true sum."""
-    apart = [(F.shiftright(a, 4 * k).bitwiseAND(F.lit(15)) - F.shiftright(b, 4 * k).bitwiseAND(F.lit(15))).bitwiseAND(F.lit(15)) for k in range(len(LETTERS))]
-    return reduce(add, [F.least(d, 16 - d) for d in apart])
+    """Sum of the differences of all letter counts, each taken around the circle of its few bits, so never more than the true sum."""
+    size = 1 << COUNT_BITS
+    apart = [(F.shiftright(a, COUNT_BITS * k) - F.shiftright(b, COUNT_BITS * k)).bitwiseAND(F.lit(size - 1)) for k in range(len(LETTERS))]
+    return reduce(add, [F.least(d, size - d) for d in apart])
 
 
 def within_edits(a: Column, b: Column, max_edits: int) -> Column:
@@ -111,7 +118,7 @@ def near_lines(lines: DataFrame, places: DataFrame, docs: DataFrame, max_edits:
     keys = segment_keys(max_edits)
     stored, asked = (
         lines.select(F.xxhash64("line").alias(side), F.col("place.counts").alias(f"{side}_counts"), used.alias("keys"))
-        .select(side, f"{side}_counts", F.explode_outer("keys").alias("key"))
+        .select(side, F.explode_outer("keys").alias("key"), f"{side}_counts")
         for side, used in (("b", F.slice(keys, 1, max_edits + 1)), ("a", keys)))
     # One edit changes two counts by one at most.
     alike = (F.col("a") != F.col("b")) & (count_difference(F.col("a_counts"), F.col("b_counts")) <= 2 * max_edits)
