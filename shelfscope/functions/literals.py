@@ -6,8 +6,9 @@ Strings may be single- or double-quoted.  ``from_json`` reads single-quoted
 strings, but it also accepts a valid prefix followed by junk, so every text is
 first matched against a regular expression for the whole shape.  The
 expressions use possessive quantifiers, which the JVM matches iteratively, so
-long lists cannot exhaust the stack.  Texts that fail either step decode to
-NULL.
+long lists cannot exhaust the stack.  Trailing commas, ``u`` before strings and
+``\\x`` escapes, which JSON lacks, are rewritten first.  Texts that fail either
+step decode to NULL.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfscope.sources.schemas import CATEGORIES_TYPE, RELATED_TYPE, SALES_RANK_TYPE
 
 _WS = r"\s*+"
-_STR = r"""(?:'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+")"""
+_STR = r"""(?:'[^'\\\n\r]*+(?:\\.[^'\\\n\r]*+)*+'|"[^"\\\n\r]*+(?:\\.[^"\\\n\r]*+)*+")"""
 _INT = r"-?\d++"
 _LIST = rf"\[{_WS}(?:{_STR}{_WS}(?:,{_WS}{_STR}{_WS})*+)?+\]"
 
@@ -31,8 +32,21 @@ RELATED_SHAPE = rf"^{_WS}\{{{_WS}(?:{_STR}{_WS}:{_WS}{_LIST}{_WS}(?:,{_WS}{_STR}
 REFERENCED_ID_PATTERN = r"'([A-Z0-9]+)'"
 
 
+# Texts that may hold forms unknown to JSON.
+_MAYBE_NOT_JSON = rf"""\\x|,{_WS}[\]}}]|[uU]['"]"""
+# The end of an element, with its prefix and trailing comma if any; strings are matched whole, so their insides stay.
+_ELEMENT = rf"""(?:[uU](?=['"]))?+({_STR}|[\]\d])(?:{_WS},(?={_WS}[\]}}]))?+"""
+_HEX_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})"
+
+
+def _as_json(text: Column) -> Column:
+    plain = F.regexp_replace(text, _ELEMENT, "$1")
+    return F.when(F.regexp_like(text, F.lit(_MAYBE_NOT_JSON)), F.regexp_replace(plain, _HEX_ESCAPE, r"$1\\u00$2")).otherwise(text)
+
+
 def _decode(text: Column, shape: str, data_type) -> Column:
-    return F.when(F.regexp_like(text, F.lit(shape)), F.from_json(text, data_type))
+    json = _as_json(text)
+    return F.when(F.regexp_like(json, F.lit(shape)), F.from_json(json, data_type, {"allowUnquotedControlChars": "true"}))
 
 
 def decode_sales_rank(text: Column) -> Column:

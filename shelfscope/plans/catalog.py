@@ -29,7 +29,7 @@ from shelfscope.operators.joins import lookup_join
 from shelfscope.operators.quantiles import exact_quantiles
 from shelfscope.operators.sampling import sample_rows
 from shelfscope.session import fresh_path
-from shelfscope.sources.sinks import write_single_text, write_summary_json
+from shelfscope.sources.sinks import read_summary_json, stored_table, write_single_text, write_summary_json
 from shelfscope.sources.tables import load_table
 
 # Accuracy of approximate medians: the rank error is at most n / accuracy.
@@ -477,13 +477,14 @@ def product_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_ratings_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary, also written as a single-part JSON result with NULL fields written out."""
     summary = product_ratings_summary(product_ratings_job(spark, data_dir))
-    write_summary_json(summary, fresh_path(spark, "product_ratings_summary"))
-    return summary
+    path = fresh_path(spark, "product_ratings_summary")
+    write_summary_json(summary, path)
+    return read_summary_json(spark, path, summary.schema)
 
 
 def decode_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded columns per product; the failure count per column is written alongside."""
-    decoded = decode_catalog(_products(spark, data_dir))
+    decoded = stored_table(decode_catalog(_products(spark, data_dir)), "decoded_catalog")
     write_summary_json(decode_failure_counts(decoded), fresh_path(spark, "decode_failures"))
     return decoded
 
@@ -548,7 +549,7 @@ def price_report(stats: DataFrame) -> DataFrame:
 
 def price_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unrounded statistics; the rounded report is written as one text file."""
-    stats = price_statistics(_products(spark, data_dir))
+    stats = stored_table(price_statistics(_products(spark, data_dir)), "price_statistics")
     write_single_text(price_report(stats), fresh_path(spark, "price_report"))
     return stats
 

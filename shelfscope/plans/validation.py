@@ -16,7 +16,7 @@ from shelfscope.functions.reviews import helpful_valid, review_year
 from shelfscope.operators.joins import lookup_join
 from shelfscope.plans.reviewers import REVIEW_COLUMNS
 from shelfscope.session import fresh_path
-from shelfscope.sources.sinks import write_summary_json
+from shelfscope.sources.sinks import stored_table, write_summary_json
 from shelfscope.sources.tables import load_table
 
 
@@ -27,9 +27,11 @@ def _reasons(*rules: tuple[F.Column, str]) -> F.Column:
 
 def review_reasons(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Every review row with ``reasons``: missing_key, bad_rating, bad_helpful, bad_year, unknown_product."""
-    known = products.select("asin", F.lit(True).alias("__known"))
+    # Few ids are unknown as a rule.  Stored, their size is known, and Spark can spare the reviews' texts a shuffle.
+    ids = reviews.select("asin").distinct().join(products.select("asin"), "asin", "left_anti")
+    unknown = stored_table(ids, "unknown_products").select("asin", F.lit(True).alias("__unknown"))
     sample = reviews.select("asin").sample(withReplacement=False, fraction=0.01, seed=102)
-    joined = lookup_join(reviews, known, "asin", "left", key_sample=sample)
+    joined = lookup_join(reviews, unknown, "asin", "left", key_sample=sample)
     overall = F.col("overall")
 
     def empty(c: str) -> F.Column:
@@ -40,7 +42,7 @@ def review_reasons(reviews: DataFrame, products: DataFrame) -> DataFrame:
         (overall.isNull() | F.isnan(overall) | (overall < 1) | (overall > 5), "bad_rating"),
         (~helpful_valid(F.col("helpful")), "bad_helpful"),
         (review_year(F.col("reviewTime")).isNull(), "bad_year"),
-        (F.col("__known").isNull(), "unknown_product"),
+        (F.col("__unknown").isNotNull() | F.col("asin").isNull(), "unknown_product"),
     )
     return joined.select(*REVIEW_COLUMNS, reasons.alias("reasons"))
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from shelfscope.session import fresh_path
+
 
 def write_single_text(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a one-column string DataFrame (e.g. a JSON document) as one text file."""
@@ -29,3 +31,10 @@ def write_summary_json(df: DataFrame, path: str, mode: str = "errorifexists") ->
 def read_summary_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read results written by :func:`write_summary_json` with their schema."""
     return spark.read.schema(schema).json(path)
+
+
+def stored_table(df: DataFrame, kind: str) -> DataFrame:
+    """``df`` written once to the shared scratch folder and read back, for results that several steps use."""
+    path = fresh_path(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -44,7 +44,8 @@ def test_first_entry_is_text_order_not_lowest_rank(spark):
     ("[['Toys', 'Kites'], ['Gifts']]", "Toys"),
     ('[["Kids\' Books", \'Outdoor\']]', "Kids' Books"),
     ("[['Café &amp; Bar']]", "Café &amp; Bar"),
-    ("[]", None), ("[[]]", None), ("[['']]", None), ("not a list", None), ("[['a'], ]", None), (None, None),
+    ("[]", None), ("[[]]", None), ("[['']]", None), ("not a list", None), ("[['a'], ]", "a"), ("[ ,]", None), ("[[u]]", None), ("[[u'a',],]", "a"), ("[['a',,]]", None),
+    (r"[[u'Caf\xe9', 'x']]", "Café"), ("[['a\tb, ]']]", "a\tb, ]"), ("[['a\nb']]", None), (None, None),
 ])
 def test_root_category(spark, text, root):
     assert one(spark, lambda c: root_category(decode_categories(c)), text) == root
@@ -53,7 +54,7 @@ def test_root_category(spark, text, root):
 def test_related_keeps_order_and_repeats(spark):
     got = one(spark, decode_related, "{'also_viewed': ['P2', 'P2', 'P3'], 'also_bought': []}")
     assert got == {"also_viewed": ["P2", "P2", "P3"], "also_bought": []}
-    assert one(spark, decode_related, "{'also_viewed': ['P2',]}") is None
+    assert one(spark, decode_related, "{'also_viewed': ['P2',],}") == {"also_viewed": ["P2"]}
 
 
 def test_long_lists_decode(spark):

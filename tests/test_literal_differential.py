@@ -77,9 +77,6 @@ def test_decoding_agrees_with_python_literals(spark):
         want_s = _python(row["s"], _is_sales)
         want_c = _python(row["c"], _is_cats)
         want_r = _python(row["r"], _is_rel)
-        # A trailing comma is a valid Python literal but not a valid shape here.
-        if want_c is not None and ",]" in row["c"].replace(" ", ""):
-            want_c = None
         assert (None if row["ds"] is None else dict(row["ds"])) == want_s, row["s"]
         assert row["dc"] == want_c, row["c"]
         assert (None if row["dr"] is None else dict(row["dr"])) == want_r, row["r"]

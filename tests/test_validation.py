@@ -30,7 +30,7 @@ def test_review_reasons_in_rule_order(spark):
 
 def test_catalog_reasons(spark):
     rows = [
-        ("A", "{'x': }", None, "[['a'], ]", None, None, -1.0, "{'also_viewed': ['B',]}", None),
+        ("A", "{'x': }", None, "[['a'],, ]", None, None, -1.0, "{'also_viewed': ['B',,]}", None),
         ("B", None, None, None, None, None, float("nan"), None, None),
         ("C", "{}", None, "[]", None, None, 0.0, "{}", None),
     ]
