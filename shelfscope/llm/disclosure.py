@@ -3,10 +3,11 @@
 Patterns find e-mail addresses, network addresses, card numbers and phone numbers.  Other words can reveal the
 same person: a name that stands beside one address, time and again, and hardly anywhere else.  The corpus shows which.
 A word's disclosure is the share of an entity's information that it carries: the pointwise mutual information
-of word and entity, divided by the entity's own information.  Words near an entity whose disclosure reaches a
-threshold are found too, and cleaned texts have a general label in place of every span.
+of word and entity, divided by the entity's own information.  Words whose disclosure reaches a threshold are found
+wherever they stand, in any document, and cleaned texts have a general label in place of every span.
 
-Only SQL functions run here, and no text is shuffled: entities and their neighbouring words are short rows.
+Only SQL functions run here.  Entities and their neighbouring words are short rows; texts are only read again
+if there are revealing words, to find their places.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.tables import read_table, written
+from shelfscope.llm.tables import read_table, same_row, written
 
 # A match starts at the first character that can begin it, or where the last match ended.  Possessive
 # quantifiers give the same matches as greedy ones here, and need no memory for long runs.
@@ -27,6 +28,7 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 KINDS = ("email", "ip", "card", "phone", "term")
 WORD = r"(?<=[^\p{L}\p{N}])\p{L}{3,40}(?=[^\p{L}\p{N}])"
+BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 NEAR_CHARS = 48
 # A word counts as evidence when it stands near the same entity in so many different surroundings.
 MIN_SURROUNDINGS = 3
@@ -76,12 +78,11 @@ def patterns(text: Column) -> Column:
 
 
 def neighbours(found: DataFrame) -> DataFrame:
-    """(document, entity, surroundings, term, start, end) for the words within NEAR_CHARS of each entity."""
-    mention = found.select("__id", "__key", F.explode("near").alias("m")).select("__id", "__key", "m.*")
+    """(entity, surroundings, term) for the words within NEAR_CHARS of each entity."""
+    mention = found.select(F.explode("near").alias("m")).select("m.*")
     words = matches(F.col("around"), WORD, 4, lambda v: F.lit(True))
-    return mention.select("__id", "__key", "entity", F.xxhash64("around").alias("surroundings"), "offset", F.explode(words).alias("w")).select(
-        "__id", "__key", "entity", "surroundings", F.lower("w.value").alias("term"),
-        (F.col("offset") + F.col("w.start")).alias("start"), (F.col("offset") + F.col("w.end")).alias("end"))
+    return mention.select("entity", F.xxhash64("around").alias("surroundings"), F.explode(words).alias("w")).select(
+        "entity", "surroundings", F.lower("w.value").alias("term"))
 
 
 def revealing_words(near: DataFrame, words: DataFrame) -> DataFrame:
@@ -96,29 +97,45 @@ def revealing_words(near: DataFrame, words: DataFrame) -> DataFrame:
     return pairs.join(counts, "term").join(entities, "entity").where(known >= MIN_DISCLOSURE).select("entity", "term")
 
 
+def places(given: DataFrame, revealing: DataFrame) -> DataFrame:
+    """(document, ``terms``) for the documents that hold a ``term`` of ``revealing``: SPANS of all its places there."""
+    words = F.array_distinct(F.split(F.lower("__text"), BETWEEN_WORDS))
+    held = given.select("__id", "__key", F.explode(words).alias("term")).join(revealing, "term", "left_semi")
+    # Once stored, its size is known, and a small table goes to the texts instead of the texts to it.
+    held = written(held.groupBy("__id", "__key").agg(F.collect_set("term").alias("held")), "held")
+    # Blanks stand for the text's ends.
+    text = F.concat(F.lit(" "), "__text", F.lit(" "))
+    spans = matches(text, WORD, 4, lambda v: F.array_contains("held", F.lower(v)))
+    moved = F.transform(spans, lambda s: F.struct(
+        (s["start"] - 1).alias("start"), (s["end"] - 1).alias("end"), s["kind"].alias("kind"), F.lower(s["value"]).alias("value")))
+    return same_row(given, held).select("__id", "__key", moved.alias("terms")).dropDuplicates(["__id", "__key"])
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: id, ``key`` (a hash of id and text) and ``spans`` as SPANS by kind, then start.
 
-    Offsets count code points, ends are exclusive.  Kinds are those of KINDS; ``term`` marks revealing words.
+    Offsets count code points, ends are exclusive.  Kinds are those of KINDS; ``term`` marks revealing words, apart
+    from those inside another span.
     NULL and empty texts have none.
     """
     text = F.coalesce(F.col("__text"), F.lit(""))
     given = docs.select(F.col(id_col).alias("__id"), F.xxhash64(id_col, text_col).alias("__key"), F.col(text_col).alias("__text"))
+    begin = lambda s: F.greatest(s["start"] - NEAR_CHARS, F.lit(0))
     near = F.transform("spans", lambda s: F.struct(
         F.lower(s["value"]).alias("entity"),
-        (F.greatest(s["start"] - NEAR_CHARS, F.lit(0)) - 1).alias("offset"),
-        # Blanks stand for the text's ends and for the entity itself, so positions stay as they are.
+        # One more character on each side tells whole words from cut ones; blanks stand for the text's ends and the entity.
         F.concat(
-            F.lit(" "), F.substring("__text", F.greatest(s["start"] - NEAR_CHARS, F.lit(0)) + 1, F.least(s["start"], F.lit(NEAR_CHARS))),
-            F.repeat(F.lit(" "), s["end"] - s["start"]), F.substring("__text", s["end"] + 1, F.lit(NEAR_CHARS)), F.lit(" ")).alias("around")))
+            F.when(begin(s) > 0, F.substring("__text", begin(s), F.lit(1))).otherwise(" "),
+            F.substring("__text", begin(s) + 1, F.least(s["start"], F.lit(NEAR_CHARS))), F.lit(" "),
+            F.substring("__text", s["end"] + 1, F.lit(NEAR_CHARS)),
+            F.rpad(F.substring("__text", s["end"] + NEAR_CHARS + 1, F.lit(1)), 1, " ")).alias("around")))
     found = written(given.select("__id", "__key", "__text", patterns(text).alias("spans")).select("__id", "__key", "spans", near.alias("near")), "personal")
     beside = written(neighbours(found.where(F.size("near") > 0)), "neighbours")
-    words = given.select(F.explode(F.split(F.lower(text), r"[^\p{L}\p{N}]+")).alias("term"))
-    terms = beside.join(revealing_words(beside, words), ["entity", "term"]).groupBy("__id", "__key").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end", F.lit(4).alias("kind"), F.col("term").alias("value")))).alias("terms"))
-    row = terms.withColumnsRenamed({"__id": "__id2", "__key": "__key2"})
-    joined = found.drop("near").join(row, F.col("__id").eqNullSafe(F.col("__id2")) & (F.col("__key") == F.col("__key2")), "left")
-    spans = F.concat("spans", F.coalesce("terms", F.array().cast(SPANS)))
+    words = given.select(F.explode(F.split(F.lower(text), BETWEEN_WORDS)).alias("term"))
+    revealing = written(revealing_words(beside, words).select("term").distinct(), "revealing")
+    joined = same_row(found.drop("near"), places(given, revealing), "left")
+    apart = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    spans = F.concat("spans", F.coalesce(apart, F.array().cast(SPANS)))
     return joined.select(F.col("__id").alias(id_col), F.col("__key").alias("key"), spans.alias("spans"))
 
 
