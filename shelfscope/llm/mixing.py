@@ -2,7 +2,8 @@
 
 A classifier learned from labelled documents gives each document its probabilities of belonging to the domains.  Each
 document then gets a nonnegative rate, how often it should appear, so that the expected words of every
-domain match the targets.  Rates start at one and are fitted by projected gradient steps on the squared
+domain match the targets.  For poor and toxic text the targets are upper bounds: where a corpus has less, it stays
+as rare as it is and isn't repeated.  Rates start at one and are fitted by projected gradient steps on the squared
 error; each step is one pass over the documents in which only sums per domain leave the tasks.
 """
 
@@ -24,6 +25,7 @@ from shelfscope.llm.tables import SPACE, read_table, written
 DOMAINS = ("good", "poor", "toxic")
 # Shares of the expected words.  The rest left to toxic text allows for doubtful documents.
 TARGETS = {"good": 0.937, "poor": 0.05, "toxic": 0.013}
+UNWANTED = ("poor", "toxic")
 # The classifier learns from at most so many labelled documents, chosen by a hash of their ids.
 TRAINING_ROWS = 20_000
 FEATURES = 1 << 14
@@ -90,21 +92,35 @@ def rates(share: np.ndarray, moves: list[np.ndarray]) -> np.ndarray:
     return rate
 
 
+def step(matrix: np.ndarray, error: np.ndarray, bounded: np.ndarray) -> np.ndarray:
+    """The move that removes the error, without bounded domains that have none or would have to rise."""
+    free = ~bounded | (error > 0)
+    while True:
+        move = np.zeros(len(error))
+        move[free] = np.linalg.solve(matrix[np.ix_(free, free)], error[free])
+        rising = bounded & (move < 0)
+        if not rising.any():
+            return move
+        free &= ~rising
+
+
 def fit_moves(members: DataFrame, targets: Mapping[str, float]) -> list[np.ndarray]:
     """The steps, a number per domain each, that lead from rates of one to the targets.
 
-    The words to reach in all are such that the domain with the largest target keeps what it has.
+    The words to reach in all are such that the domain with the largest target keeps what it has.  Steps never raise
+    the rates of UNWANTED domains.
     """
-    wanted = np.array([targets[d] for d in DOMAINS])
+    wanted, bounded = np.array([targets[d] for d in DOMAINS]), np.isin(DOMAINS, UNWANTED)
     wanted, moves = wanted / wanted.sum(), []
     now, matrix = sums(members, moves)
     goal = wanted * now[wanted.argmax()] / wanted.max()
+    goal = np.where(bounded, np.minimum(goal, now), goal)
     for _ in range(STEPS):
-        error = now - goal
+        error = np.where(bounded, np.maximum(now - goal, 0), now - goal)
         if np.abs(error).max() <= 1e-3 * goal.sum() or not goal.sum():
             break
         # Scaling the gradient by the step matrix makes rare domains move as fast as common ones.
-        moves.append(np.linalg.solve(matrix + 1e-6 * np.trace(matrix) * np.eye(len(goal)), error))
+        moves.append(step(matrix + 1e-6 * np.trace(matrix) * np.eye(len(goal)), error, bounded))
         now, matrix = sums(members, moves)
     return moves
 

@@ -59,3 +59,13 @@ def test_mixture_reaches_targets_and_leaves_toxic_text_out(spark):
     assert all(abs(share[d] - mixing.TARGETS[d]) < 0.02 for d in mixing.DOMAINS)
     assert mixing.mixture(docs.limit(0), known).count() == 0
     assert {r.copies for r in mixing.mixture(docs, known.limit(0)).collect()} == {1}
+
+
+def test_rare_toxic_and_poor_texts_are_not_repeated(spark):
+    for toxic, poor in ((0.001, 0.01), (0.001, 0.3), (0.1, 0.01)):
+        kinds = [("toxic", toxic, [0.01, 0.01, 0.98]), ("poor", poor, [0.02, 0.97, 0.01]), ("good", 1 - toxic - poor, [0.999, 0.0008, 0.0002])]
+        rows = [(kind, 100, share) for kind, part, share in kinds for _ in range(round(2000 * part))]
+        moves = mixing.fit_moves(spark.createDataFrame(rows, "kind string, words long, share array<double>"), mixing.TARGETS)
+        rate = dict(zip([k[0] for k in kinds], mixing.rates(np.array([k[2] for k in kinds]), moves)))
+        assert rate["toxic"] < 1.05 and rate["poor"] < 1.05 and 0.95 < rate["good"] < 1.05
+        assert (rate["toxic"] < 0.2) == (toxic == 0.1) and (rate["poor"] < 0.2) == (poor == 0.3)
