@@ -8,7 +8,8 @@
   the values around each of a query's bytes retrieves every code within the radius.  Complete distances
   sort out the rest, and the original vectors rank what remains, in double precision.
 * The radius is set on the sample so that it holds RADIUS_RECALL of the true neighbours there.  In the whole table the
-  nearest vectors are nearer than in a sample of it, so recall only rises.
+  nearest vectors are nearer than in a sample of it, so recall only rises.  Queries that stand apart can find fewer than
+  ``k`` rows within it; they search again with wider radii, up to all bits.
 
 Queries and candidates meet in blocks of bounded size; each pair of blocks is one task-sized group that
 returns the best ``k`` rows per query.
@@ -16,12 +17,14 @@ returns the best ``k`` rows per query.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.tables import read_table
+from shelfscope.llm.tables import read_table, written
 from shelfscope.operators.topk import top_k_per_group
 
 BITS = 256
@@ -107,12 +110,30 @@ def search_block(asked: pd.DataFrame, stored: pd.DataFrame, turn: np.ndarray, lo
     return pd.concat(out) if out else pd.DataFrame({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})
 
 
+def search(asked: DataFrame, stored: DataFrame, rows: int, turn: np.ndarray, longest: float, radius: int, k: int) -> DataFrame:
+    """(query_id, rank, vec_id, score): the best ``k`` of the ``rows`` stored vectors within the radius of each query."""
+    blocks = -(-rows // BLOCK_ROWS)
+    query_blocks = -(-asked.count() // BLOCK_ROWS) or 1
+    left, right = (
+        df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n)).cast("int"))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(m - 1))))
+        for df, own, n, other, m in ((asked, "q", query_blocks, "b", blocks), (stored, "b", blocks, "q", query_blocks))
+    )
+
+    def best(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        return search_block(a, b, turn, longest, radius, k)
+
+    found = left.groupBy("q", "b").cogroup(right.groupBy("q", "b")).applyInPandas(best, "query_id long, vec_id long, score double")
+    ranked = top_k_per_group(found, ["query_id"], [F.desc("score"), F.col("vec_id")], k, spread=1)
+    return ranked.select("query_id", "rank", "vec_id", "score")
+
+
 def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): each query's ``k`` nearest vectors found, ties to the smaller id.
 
     A vector isn't its own neighbour.  Rows with a NULL id, and vectors that are NULL, zero, or hold NULL
-    or non-finite components take no part; nor do vectors of another length than most.  A query whose radius holds
-    fewer than ``k`` codes gets fewer rows unless the table itself is that small.
+    or non-finite components take no part; nor do vectors of another length than most.  Every query gets ``k`` rows
+    unless the table itself is smaller.
     """
     def real(x: Column) -> Column:
         return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
@@ -126,7 +147,6 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 20, id_col:
         F.count("*").alias("n"), F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)).alias("squared"))
     common = sizes.orderBy(F.desc("n"), "size").first()
     spark = vectors.sparkSession
-    schema = "query_id long, vec_id long, score double"
     if common is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     asked, stored = (df.where(F.size("vector") == common["size"]) for df in usable)
@@ -135,20 +155,15 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 20, id_col:
     turn = learn_rotations(lengthened(sample, longest))
     # A table that fits the sample is searched whole: its radius is every bit.
     radius = BITS if common["n"] <= k + 1 else choose_radius(sample, turn, longest, k)
-    blocks = -(-common["n"] // BLOCK_ROWS)
-    query_blocks = -(-asked.count() // BLOCK_ROWS) or 1
-    left, right = (
-        df.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n)).cast("int"))
-        .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(m - 1))))
-        for df, own, n, other, m in ((asked, "q", query_blocks, "b", blocks), (stored, "b", blocks, "q", query_blocks))
-    )
-
-    def search(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-        return search_block(a, b, turn, longest, radius, k)
-
-    found = left.groupBy("q", "b").cogroup(right.groupBy("q", "b")).applyInPandas(search, schema)
-    ranked = top_k_per_group(found, ["query_id"], [F.desc("score"), F.col("vec_id")], k, spread=1)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    parts = []
+    while True:
+        found = written(search(asked, stored, common["n"], turn, longest, radius, k), "nearest")
+        done = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+        short = asked.join(done, "id", "left_anti")
+        if radius == BITS or short.isEmpty():
+            return reduce(DataFrame.union, [*parts, found])
+        parts.append(found.join(done.withColumnRenamed("id", "query_id"), "query_id", "left_semi"))
+        asked, radius = written(short, "queries"), min(BITS, 2 * radius + BITS // 8)
 
 
 def similar_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:

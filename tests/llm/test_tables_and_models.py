@@ -23,6 +23,17 @@ def test_nearest_vectors_find_nine_in_ten_and_rank_exactly(spark):
     assert hits >= 0.9 * 10 * 30
 
 
+def test_vectors_apart_from_tight_clusters_get_all_their_neighbours(spark):
+    draw = np.random.default_rng(4)
+    centres = draw.normal(size=(20, 32))
+    points = np.vstack([np.repeat(centres, 60, axis=0) + 0.01 * draw.normal(size=(1200, 32)), draw.normal(size=(5, 32))])
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(points)], "vec_id long, embedding array<double>")
+    found = hamming_search.nearest_vectors(table.where("vec_id % 100 = 0 or vec_id >= 1200"), table, k=10).collect()
+    for query in [*range(0, 1200, 100), *range(1200, 1205)]:
+        assert sorted(r.rank for r in found if r.query_id == query) == list(range(1, 11))
+
+
 def test_archives_round_trip_over_small_splits(spark, tmp_path):
     draw = random.Random(2)
     pages = [(i, f"http://a.example/{i}\n", "".join(draw.choice("ab<é") for _ in range(draw.randrange(400)))) for i in range(200)]
