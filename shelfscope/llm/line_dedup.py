@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.tables import ROW, read_table, row_key, same_row
 
-# Shorter lines are left alone: two edits turn many of them into each other.
+# Shorter lines only go if they are equal: two edits turn many of them into each other.
 MIN_CHARS = 20
 MAX_EDITS = 2
 # Frequent letters whose counts are compared, and the bits kept of each count.
@@ -29,6 +29,11 @@ COUNT_BITS = 2
 LINE = [*ROW, "pos"]
 
 
+def comparable(line: Column, min_chars: int) -> Column:
+    """Whether a line can repeat another: short ones without a letter, such as brackets and blank lines, only give texts their form."""
+    return (F.length(line) >= min_chars) | line.rlike(r"\p{L}")
+
+
 def lines_at(docs: DataFrame, places: str) -> DataFrame:
     """(document, place, line) for the listed places of each text, which are structs with a ``pos``."""
     split = docs.select(*ROW, F.split("__text", "\n").alias("lines"), places)
@@ -138,22 +143,27 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
                           min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` with the text's repeated lines removed, and the columns ``n_lines`` and ``n_removed_lines``.
 
-    Lines are what line feeds separate.  A line of at least ``min_chars`` characters goes if an earlier one (by id, then
-    position) is equal or within ``max_edits``, even if that one goes too.  A text that loses all lines
+    Lines are what line feeds separate.  A line goes if an earlier one (by id, then position) is equal, even if that one
+    goes too; if both have at least ``min_chars`` characters, being within ``max_edits`` is enough.  Shorter lines
+    without a letter stay.  A text that loses all lines
     becomes empty; a NULL text stays NULL and has no lines.  Rows with equal id and text count as one document.
     """
     others = [c for c in docs.columns if c not in (id_col, text_col)]
     texts = docs.select(
         F.col(id_col).alias("__id"), row_key(id_col, text_col).alias("__key"), F.col(text_col).alias("__text"), *others)
-    lines = texts.select(*ROW, F.posexplode(F.split("__text", "\n")).alias("pos", "line")).where(F.length("line") >= min_chars)
-    marked = lines.select(F.xxhash64("line").alias("h"), F.hash("line").alias("g"), *LINE, letter_counts().alias("counts"))
+    lines = texts.select(*ROW, F.posexplode(F.split("__text", "\n")).alias("pos", "line")).where(comparable(F.col("line"), min_chars))
+    # Only lines with letter counts take part in the search for near ones.  The sum is NULL for the others, and outside
+    # the condition the counts share their common parts.
+    counts = letter_counts() + F.when(F.length("line") >= min_chars, 0)
+    marked = lines.select(F.xxhash64("line").alias("h"), F.hash("line").alias("g"), *LINE, counts.alias("counts"))
     first = marked.groupBy("h", "g").agg(F.min(F.struct(*LINE, "counts")).alias("p"))
     firsts = first.groupBy(F.col("p.__id").alias("__id"), F.col("p.__key").alias("__key")).agg(F.collect_list(F.struct("p.pos", "p.counts")).alias("firsts"))
-    near = near_lines(lines_at(same_row(texts, firsts), "firsts"), first.select("h", "p.*"), texts, max_edits)
+    long_ = same_row(texts, firsts).withColumn("firsts", F.filter("firsts", lambda p: p["counts"].isNotNull()))
+    near = near_lines(lines_at(long_, "firsts"), first.select("h", "p.*").where("counts is not null"), texts, max_edits)
     nears = near.groupBy(*ROW).agg(F.collect_list("pos").alias("nears"))
     places, none = F.sequence(F.lit(0), F.size("__lines") - 1), F.array().cast("array<int>")
-    long_ = F.filter(places, lambda i: F.length(F.get("__lines", i)) >= min_chars)
-    repeated = F.array_union(F.array_except(long_, F.coalesce("firsts.pos", none)), F.coalesce("nears", none))
+    compared = F.filter(places, lambda i: comparable(F.get("__lines", i), min_chars))
+    repeated = F.array_union(F.array_except(compared, F.coalesce("firsts.pos", none)), F.coalesce("nears", none))
     judged = same_row(same_row(texts, firsts, "left"), nears, "left")
     judged = judged.withColumn("__lines", F.split("__text", "\n")).withColumn("__gone", repeated)
     kept = F.transform(F.array_except(places, "__gone"), lambda i: F.get("__lines", i))
