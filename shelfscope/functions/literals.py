@@ -13,8 +13,9 @@ step decode to NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from shelfscope.sources.schemas import CATEGORIES_TYPE, RELATED_TYPE, SALES_RANK_TYPE
 
@@ -64,6 +65,34 @@ def decode_related(text: Column) -> Column:
     return _decode(text, RELATED_SHAPE, RELATED_TYPE)
 
 
+_DECODERS = {"salesRank": decode_sales_rank, "categories": decode_categories, "related": decode_related}
+LITERAL_COLUMNS = tuple(_DECODERS)
+# Column of imported catalogs: the texts that didn't decode, by column name; NULL where all did.
+UNDECODED = "undecoded"
+
+
+def is_typed(products: DataFrame, name: str) -> bool:
+    """Whether a literal column was decoded when the catalog was imported."""
+    return not isinstance(products.schema[name].dataType, StringType)
+
+
+def decoded(products: DataFrame, name: str) -> Column:
+    """The typed value of a literal column, from an imported catalog as it is, from a raw one by decoding its text."""
+    return F.col(name) if is_typed(products, name) else _DECODERS[name](F.col(name))
+
+
+def undecoded_text(name: str) -> Column:
+    """The text of a literal column that didn't decode on import."""
+    return F.try_element_at(F.col(UNDECODED), F.lit(name))
+
+
+def undecodable(products: DataFrame, name: str) -> Column:
+    """True where a literal column has a text that doesn't decode."""
+    if is_typed(products, name):
+        return undecoded_text(name).isNotNull()
+    return decode_failed(F.col(name), decoded(products, name))
+
+
 def root_category(categories: Column) -> Column:
     """First string of the first path of decoded categories; NULL when absent or empty."""
     return F.nullif(F.get(F.get(categories, 0), 0), F.lit(""))
@@ -79,6 +108,14 @@ def referenced_ids(related_text: Column) -> Column:
     return F.regexp_extract_all(related_text, F.lit(REFERENCED_ID_PATTERN), 1)
 
 
+def related_ids(products: DataFrame) -> Column:
+    """``referenced_ids`` of a raw catalog; in an imported one, the listed ids of the same form."""
+    if not is_typed(products, "related"):
+        return referenced_ids(F.col("related"))
+    listed = F.filter(F.flatten(F.map_values("related")), lambda i: i.rlike(r"^[A-Z0-9]+\z"))
+    return F.coalesce(listed, referenced_ids(undecoded_text("related")))
+
+
 def decode_failed(text: Column, decoded: Column) -> Column:
     """True where a non-null text did not decode."""
     return text.isNotNull() & decoded.isNull()

@@ -3,7 +3,7 @@
 Near means at most ``max_edits`` inserted, deleted or replaced characters.  A line cut into ``max_edits + 1``
 segments keeps one of them whole under that many edits.  So each distinct line is indexed by its
 segments, together with its length, and looks up those of its own substrings that could be such a segment
-of an equally long or slightly shorter line.  Letter counts rule out most wrong candidates inside the join; an edit distance
+of an equally long or slightly shorter line.  Few lines share a segment with another one; among them, letter counts rule out most wrong candidates; an edit distance
 along a narrow diagonal band, kept as bits of small integers, decides the rest.
 
 Only SQL functions run here.  It is all one plan, in which the texts are shuffled once, by document, and that
@@ -15,7 +15,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscope.llm.tables import ROW, read_table, row_key, same_row
@@ -112,31 +112,34 @@ def _band(a: Column, b: Column, max_edits: int) -> Column:
     return (F.abs(gap) <= max_edits) & (F.getbit(ends, gap + max_edits) == 1)
 
 
+def sharing(lines: DataFrame, max_edits: int) -> DataFrame:
+    """(h, key, own): the segment keys that two different ``lines`` share and one of them has as its own; most lines have none."""
+    # The outer form of posexplode spares a filter that would compute all keys twice.
+    keyed = lines.select(F.xxhash64("line").alias("h"), F.posexplode_outer(segment_keys(max_edits)).alias("nth", "key"))
+    keyed = keyed.select("h", "key", (F.col("nth") <= max_edits).alias("own"))
+    same = Window.partitionBy("key")
+    groups = keyed.select("*", F.min("h").over(same).alias("least"), F.max("h").over(same).alias("most"), F.max("own").over(same).alias("stored"))
+    return groups.where("least <> most and stored").select("h", "key", "own")
+
+
 def near_lines(lines: DataFrame, places: DataFrame, docs: DataFrame, max_edits: int) -> DataFrame:
     """(document, pos) of distinct ``lines`` that have an earlier distinct line within ``max_edits``.
 
     ``places`` has the hash ``h`` and first place of each line.  Lines meet by their hashes alone, which keeps
-    the many rows of keys short; only those that find a partner look up their places.
+    the many rows of keys short; only those that share a key have their letters counted.
     """
-    # The keys come first, so that what stands beside them is computed once for each line and not for each key;
-    # the outer form of explode spares a filter that would compute all keys twice.
-    keys = segment_keys(max_edits)
-    stored, asked = (
-        lines.select(F.xxhash64("line").alias(side), F.col("place.counts").alias(f"{side}_counts"), used.alias("keys"))
-        .select(side, F.explode_outer("keys").alias("key"), f"{side}_counts")
-        for side, used in (("b", F.slice(keys, 1, max_edits + 1)), ("a", keys)))
+    shared = sharing(lines, max_edits)
+    wanted = places.join(shared.select("h").distinct(), "h").groupBy(*ROW).agg(F.collect_list(F.struct("pos", "h")).alias("wanted"))
+    texts = lines_at(same_row(docs, wanted), "wanted").select("place.h", F.struct(*ROW, "place.pos").alias("p"), "line")
+    counted = shared.join(texts.select("h", letter_counts().alias("counts")), "h")
+    asked, stored = (counted.where(used).select("key", F.col("h").alias(side), F.col("counts").alias(f"{side}_counts")) for side, used in (("a", "true"), ("b", "own")))
     # One edit changes two counts by one at most.
     alike = (F.col("a") != F.col("b")) & (count_difference(F.col("a_counts"), F.col("b_counts")) <= 2 * max_edits)
     found = asked.join(stored, (asked["key"] == stored["key"]) & alike).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     for side in "ab":
-        found = found.join(places.select(F.col("h").alias(side), F.struct(*LINE).alias(f"{side}_place")), side)
-    pairs = found.select(F.greatest("a_place", "b_place").alias("later"), F.least("a_place", "b_place").alias("earlier"))
-    wanted = pairs.select(F.explode(F.array("later", "earlier")).alias("p")).groupBy(
-        F.col("p.__id").alias("__id"), F.col("p.__key").alias("__key")).agg(F.collect_set(F.struct("p.pos")).alias("wanted"))
-    texts = lines_at(same_row(docs, wanted), "wanted").select(F.struct(*ROW, "place.pos").alias("p"), "line")
-    both = pairs.join(texts.select(F.col("p").alias("later"), F.col("line").alias("x")), "later").join(
-        texts.select(F.col("p").alias("earlier"), F.col("line").alias("y")), "earlier")
-    return both.where(within_edits(F.col("x"), F.col("y"), max_edits)).select("later.*").distinct()
+        found = found.join(texts.select(F.col("h").alias(side), F.struct("p", "line").alias(f"{side}_text")), side)
+    near = found.where(within_edits(F.col("a_text.line"), F.col("b_text.line"), max_edits))
+    return near.select(F.greatest("a_text.p", "b_text.p").alias("later")).select("later.*").distinct()
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = MAX_EDITS,
@@ -152,14 +155,11 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = docs.select(
         F.col(id_col).alias("__id"), row_key(id_col, text_col).alias("__key"), F.col(text_col).alias("__text"), *others)
     lines = texts.select(*ROW, F.posexplode(F.split("__text", "\n")).alias("pos", "line")).where(comparable(F.col("line"), min_chars))
-    # Only lines with letter counts take part in the search for near ones.  The sum is NULL for the others, and outside
-    # the condition the counts share their common parts.
-    counts = letter_counts() + F.when(F.length("line") >= min_chars, 0)
-    marked = lines.select(F.xxhash64("line").alias("h"), F.hash("line").alias("g"), *LINE, counts.alias("counts"))
-    first = marked.groupBy("h", "g").agg(F.min(F.struct(*LINE, "counts")).alias("p"))
-    firsts = first.groupBy(F.col("p.__id").alias("__id"), F.col("p.__key").alias("__key")).agg(F.collect_list(F.struct("p.pos", "p.counts")).alias("firsts"))
-    long_ = same_row(texts, firsts).withColumn("firsts", F.filter("firsts", lambda p: p["counts"].isNotNull()))
-    near = near_lines(lines_at(long_, "firsts"), first.select("h", "p.*").where("counts is not null"), texts, max_edits)
+    marked = lines.select(F.xxhash64("line").alias("h"), F.hash("line").alias("g"), *LINE, (F.length("line") >= min_chars).alias("long"))
+    first = marked.groupBy("h", "g").agg(F.min(F.struct(*LINE, "long")).alias("p"))
+    firsts = first.groupBy(F.col("p.__id").alias("__id"), F.col("p.__key").alias("__key")).agg(F.collect_list(F.struct("p.pos", "p.long")).alias("firsts"))
+    long_ = same_row(texts, firsts).withColumn("firsts", F.filter("firsts", lambda p: p["long"]))
+    near = near_lines(lines_at(long_, "firsts"), first.select("h", "p.*").where("long"), texts, max_edits)
     nears = near.groupBy(*ROW).agg(F.collect_list("pos").alias("nears"))
     places, none = F.sequence(F.lit(0), F.size("__lines") - 1), F.array().cast("array<int>")
     compared = F.filter(places, lambda i: comparable(F.get("__lines", i), min_chars))

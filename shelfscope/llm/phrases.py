@@ -63,11 +63,14 @@ def encode_block(data: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     text = number[places]
     text = text[text >= 0]
     kept = words.filter(pa.array(real)).cast(pa.string())
-    return kept, np.bincount(text, minlength=len(kept))[: len(kept)], text.astype(np.min_scalar_type(len(kept)))
+    return kept, np.bincount(text, minlength=len(kept))[: len(kept)], text
 
 
 def text_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """(block, lang, words, counts, width, text) from (lang, text)."""
+    """(block, lang, words, counts, text) from (lang, text).
+
+    The text's numbers are stored as all their lowest bytes, then all the next ones and so on, as the upper ones are mostly zero and take no room.
+    """
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[bytes]] = {}
         size, made = 0, TaskContext.get().partitionId() << 32
@@ -80,7 +83,8 @@ def text_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
                     made += 1
                     yield pa.RecordBatch.from_pydict({
                         "block": [made], "lang": [lang], "words": pa.array([words.to_pylist()], pa.list_(pa.string())),
-                        "counts": pa.array([counts], pa.list_(pa.int64())), "width": [text.itemsize], "text": [text.tobytes()]})
+                        "counts": pa.array([counts], pa.list_(pa.int64())),
+                        "text": [text.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()]})
 
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").cast(pa.binary())):
@@ -93,7 +97,7 @@ def text_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         yield from encoded()
 
     given = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    return given.mapInArrow(blocks, "block long, lang string, words array<string>, counts array<long>, width long, text binary")
+    return given.mapInArrow(blocks, "block long, lang string, words array<string>, counts array<long>, text binary")
 
 
 class Layout(NamedTuple):
@@ -146,6 +150,12 @@ def from_bytes(data: np.ndarray, bits: int, size: int) -> np.ndarray:
     return full.view("<u8").ravel()
 
 
+def rest_bits(layout: Layout) -> tuple[int, int]:
+    """Bits of a remainder: those that fill 64, and those above them."""
+    bits = 4 * layout.word - layout.part - layout.quotient
+    return min(64, bits), max(0, bits - 64)
+
+
 def store(left: np.ndarray, right: np.ndarray, counts: np.ndarray, layout: Layout) -> bytes:
     """A filter for sorted phrases of one range.
 
@@ -156,9 +166,11 @@ def store(left: np.ndarray, right: np.ndarray, counts: np.ndarray, layout: Layou
     slot = (left >> np.uint64(rest)).astype(np.int64) & ((1 << layout.quotient) - 1)
     bits = np.zeros(len(left) + (1 << layout.quotient), bool)
     bits[np.arange(len(left)) + slot] = True
+    half, (low, high) = np.uint64(2 * layout.word), rest_bits(layout)
+    left = left & np.uint64((1 << rest) - 1)
     return b"".join([
-        len(left).to_bytes(8, "little"), np.packbits(bits).tobytes(), to_bytes(left & np.uint64((1 << rest) - 1), rest),
-        to_bytes(right, 2 * layout.word), np.minimum(counts, 255).astype(np.uint8).tobytes(), counts[counts >= 255].astype("<i8").tobytes()])
+        len(left).to_bytes(8, "little"), np.packbits(bits).tobytes(), to_bytes(left << half | right, low),
+        to_bytes(left >> np.uint64(64) - half, high), np.minimum(counts, 255).astype(np.uint8).tobytes(), counts[counts >= 255].astype("<i8").tobytes()])
 
 
 def load(data: bytes, part: int, layout: Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -173,18 +185,20 @@ def load(data: bytes, part: int, layout: Layout) -> tuple[np.ndarray, np.ndarray
 
     total = size + (1 << layout.quotient)
     slot = np.flatnonzero(np.unpackbits(take(-(-total // 8)), count=total)) - np.arange(size)
-    low, right = (from_bytes(take(size * -(-bits // 8)), bits, size) for bits in (rest, 2 * layout.word))
+    low, high = (from_bytes(take(size * -(-bits // 8)), bits, size) for bits in rest_bits(layout))
+    half = np.uint64(2 * layout.word)
+    left, right = high << np.uint64(64) - half | low >> half, low & np.uint64((1 << 2 * layout.word) - 1)
     counts = take(size).astype(np.int64)
     counts[counts == 255] = np.frombuffer(data[at:], "<i8")
-    return ((part << layout.quotient) + slot).astype(np.uint64) << np.uint64(rest) | low, right, counts
+    return ((part << layout.quotient) + slot).astype(np.uint64) << np.uint64(rest) | left, right, counts
 
 
 def count_phrases(blocks: DataFrame, layout: Layout, min_count: int) -> DataFrame:
-    """(numbers, a) of all phrases with at least ``min_count`` occurrences, from (width, text, known: places and numbers of words)."""
+    """(numbers, a) of all phrases with at least ``min_count`` occurrences, from (text, known: places and numbers of words)."""
     def filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for width, text, known in zip(batch.column("width").to_pylist(), batch.column("text"), batch.column("known")):
-                places = np.frombuffer(text.as_buffer(), f"<u{width}")
+            for text, known in zip(batch.column("text"), batch.column("known")):
+                places = np.ascontiguousarray(np.frombuffer(text.as_buffer(), np.uint8).reshape(4, -1).T).view("<u4").ravel()
                 numbers = np.zeros(int(places.max(initial=0)) + 1, np.uint64)
                 at, number = (known.values.field(i).to_numpy() for i in range(2))
                 numbers[at[at < len(numbers)]] = number[at < len(numbers)]
@@ -230,13 +244,13 @@ def frequent_phrases(docs: DataFrame, min_count: int, block_bytes: int = BLOCK_B
         return languages, vocabulary.select("lang", "word", "f", F.col("row").alias("number")), vocabulary.select(F.array("row").alias("numbers"), F.col("f").alias("a"))
     vocabulary = vocabulary.select("lang", "word", "f", (row * (files + 1) + file + 1).alias("number"))
     word_bits = ((rows + 1) * (files + 1)).bit_length()
-    if word_bits > 32:
-        raise ValueError("more than four billion frequent words")
+    if word_bits > 31:
+        raise ValueError("more than two billion frequent words")
     part_bits = min(2 * word_bits, (occurrences * (MAX_WORDS - 1) // range_size).bit_length())
     layout = Layout(word_bits, part_bits, min(8, 2 * word_bits - part_bits))
     met = blocks.select("block", "lang", F.posexplode("words").alias("at", "word")).join(vocabulary, ["lang", "word"])
-    known = met.groupBy("block").agg(F.collect_list(F.struct("at", "number")).alias("known"))
-    coded = blocks.select("block", "width", "text").join(known, "block").select("width", "text", "known")
+    known = met.groupBy("block").agg(F.collect_list(F.struct("at", F.col("number").cast("int"))).alias("known"))
+    coded = blocks.select("block", "text").join(known, "block").select("text", "known")
     return languages, vocabulary, written(count_phrases(coded, layout, min_count), "phrases")
 
 

@@ -16,8 +16,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shelfscope.functions.literals import decode_categories, referenced_ids, root_category
+from shelfscope.functions.literals import UNDECODED, decoded, is_typed, related_ids, root_category, undecoded_text
 from shelfscope.functions.missing import is_missing, valid_number
 from shelfscope.plans.catalog import price_statistics, priced_products
 from shelfscope.session import fresh_path
@@ -30,11 +31,19 @@ CATALOG_TEXT_COLUMNS = ("asin", "categories")
 
 
 def missingness(df: DataFrame) -> DataFrame:
-    """(column_name, missing_pct) for every column, in table order: NULL, NaN or empty text is missing."""
-    fields = df.schema.fields
+    """(column_name, missing_pct) for every column, in table order: NULL, NaN or empty text is missing.
+
+    In an imported catalog, a text that didn't decode isn't missing.
+    """
+    fields = [f for f in df.schema.fields if f.name != UNDECODED]
+
+    def missing(f: T.StructField) -> F.Column:
+        lost = undecoded_text(f.name) if UNDECODED in df.columns and is_typed(df, f.name) else F.lit(None)
+        return is_missing(f.name, f.dataType) & F.coalesce(lost == "", F.lit(True))
+
     counts = df.agg(
         F.count(F.lit(1)).alias("__rows"),
-        *[F.count_if(is_missing(f.name, f.dataType)).alias(f"__m{i}") for i, f in enumerate(fields)],
+        *[F.count_if(missing(f)).alias(f"__m{i}") for i, f in enumerate(fields)],
     )
     entries = [
         F.struct(
@@ -89,7 +98,7 @@ def rating_price_correlation(reviews: DataFrame, products: DataFrame) -> DataFra
 
 def category_counts(products: DataFrame) -> DataFrame:
     """Products per root category, largest first (ties by name); products without a root left out."""
-    root = root_category(decode_categories(F.col("categories")))
+    root = root_category(decoded(products, "categories"))
     return (
         products.select(root.alias("root_category"))
         .where(F.col("root_category").isNotNull())
@@ -125,7 +134,7 @@ def orphan_review_products(reviews: DataFrame, products: DataFrame) -> DataFrame
 
 
 def _references(products: DataFrame) -> DataFrame:
-    return products.select("asin", F.explode(referenced_ids(F.col("related"))).alias("id"))
+    return products.select("asin", F.explode(related_ids(products)).alias("id"))
 
 
 def dangling_related(products: DataFrame) -> DataFrame:
@@ -163,7 +172,7 @@ def audit_answers(reviews: DataFrame, products: DataFrame) -> DataFrame:
         "ordinal", F.array_position(F.array(*[F.lit(c) for c in reviews.columns]), F.col("column_name"))
     )
     q2 = missingness(products).withColumn(
-        "ordinal", F.array_position(F.array(*[F.lit(c) for c in products.columns]), F.col("column_name"))
+        "ordinal", F.array_position(F.array(*[F.lit(c) for c in products.columns if c != UNDECODED]), F.col("column_name"))
     )
     stats = price_statistics(products).select(
         F.inline(F.array(*[

@@ -19,13 +19,12 @@ from pyspark.sql import functions as F
 from shelfscope.plans import catalog, features
 from shelfscope.session import fresh_path
 from shelfscope.sources.sinks import write_summary_json
-from shelfscope.sources.tables import load_table
 
 
 def run_feature_tasks(spark: SparkSession, data_dir: str, output_dir: str, mode: str = "errorifexists") -> DataFrame:
     """Run the eight tasks; ``mode='overwrite'`` replaces the results of an earlier run in ``output_dir``."""
     inputs = features.load_feature_inputs(spark, data_dir)
-    raw_products = load_table(spark, data_dir, "product_meta")
+    products = inputs["product_meta"]
     processed = inputs["product_processed"]
 
     def task5() -> DataFrame:
@@ -34,10 +33,10 @@ def run_feature_tasks(spark: SparkSession, data_dir: str, output_dir: str, mode:
 
     tasks = [
         ("task_1", lambda: catalog.product_ratings_summary(
-            catalog.product_ratings(raw_products, inputs["review_ratings"]))),
-        ("task_2", lambda: catalog.flatten_catalog_summary(catalog.flatten_catalog(raw_products))),
-        ("task_3", lambda: catalog.also_viewed_summary(catalog.also_viewed_features(raw_products))),
-        ("task_4", lambda: catalog.impute_catalog_summary(catalog.impute_catalog(raw_products))),
+            catalog.product_ratings(products, inputs["review_ratings"]))),
+        ("task_2", lambda: catalog.flatten_catalog_summary(catalog.flatten_catalog(products))),
+        ("task_3", lambda: catalog.also_viewed_summary(catalog.also_viewed_features(products))),
+        ("task_4", lambda: catalog.impute_catalog_summary(catalog.impute_catalog(products))),
         ("task_5", task5),
         ("task_6", lambda: features.category_encoding(processed)[0]),
         ("task_7", lambda: features.rating_model(inputs["ml_features_train"], inputs["ml_features_test"])),

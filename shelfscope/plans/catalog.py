@@ -15,14 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfscope.functions.literals import (
-    decode_categories,
-    decode_failed,
-    decode_related,
-    decode_sales_rank,
-    first_entry,
-    root_category,
-)
+from shelfscope.functions.literals import LITERAL_COLUMNS, decoded, first_entry, root_category, undecodable
 from shelfscope.functions.missing import valid_number
 from shelfscope.functions.stats import feature_stats
 from shelfscope.operators.joins import lookup_join
@@ -92,15 +85,11 @@ def product_ratings_summary(rated: DataFrame) -> DataFrame:
 
 def decode_catalog(products: DataFrame) -> DataFrame:
     """Typed salesRank, categories and related per product, plus the columns that failed."""
-    sr = decode_sales_rank(F.col("salesRank"))
-    cats = decode_categories(F.col("categories"))
-    rel = decode_related(F.col("related"))
+    sr = decoded(products, "salesRank")
+    cats = decoded(products, "categories")
+    rel = decoded(products, "related")
     failed = F.array_compact(
-        F.array(
-            F.when(decode_failed(F.col("salesRank"), sr), F.lit("salesRank")),
-            F.when(decode_failed(F.col("categories"), cats), F.lit("categories")),
-            F.when(decode_failed(F.col("related"), rel), F.lit("related")),
-        )
+        F.array(*[F.when(undecodable(products, c), F.lit(c)) for c in LITERAL_COLUMNS])
     )
     return products.select(
         "asin",
@@ -111,10 +100,10 @@ def decode_catalog(products: DataFrame) -> DataFrame:
     )
 
 
-def decode_failure_counts(decoded: DataFrame) -> DataFrame:
+def decode_failure_counts(typed: DataFrame) -> DataFrame:
     """Per literal column: how many non-null texts failed to decode."""
     cols = ("salesRank", "categories", "related")
-    counts = decoded.agg(
+    counts = typed.agg(
         *[F.count_if(F.array_contains("failed_columns", c)).alias(c) for c in cols]
     )
     return counts.select(
@@ -124,10 +113,10 @@ def decode_failure_counts(decoded: DataFrame) -> DataFrame:
 
 def flatten_catalog(products: DataFrame) -> DataFrame:
     """Per product: root category, and the first listed sales category with its rank."""
-    first = first_entry(decode_sales_rank(F.col("salesRank")))
+    first = first_entry(decoded(products, "salesRank"))
     return products.select(
         "asin",
-        root_category(decode_categories(F.col("categories"))).alias("category"),
+        root_category(decoded(products, "categories")).alias("category"),
         first["key"].alias("bestSalesCategory"),
         first["value"].alias("bestSalesRank"),
     )
@@ -151,7 +140,7 @@ def flatten_catalog_summary(flat: DataFrame) -> DataFrame:
 def relation_lists(products: DataFrame) -> DataFrame:
     """(asin, relation, ids): one row per relation present in the decoded related map."""
     return products.select(
-        "asin", F.explode(decode_related(F.col("related"))).alias("relation", "ids")
+        "asin", F.explode(decoded(products, "related")).alias("relation", "ids")
     )
 
 
@@ -201,14 +190,14 @@ def _neighbour_prices(edges: DataFrame, products: DataFrame, sample_edges: DataF
 def _also_viewed_edges(products: DataFrame) -> DataFrame:
     return products.select(
         F.col("asin").alias("src"),
-        F.explode(F.try_element_at(decode_related(F.col("related")), F.lit("also_viewed"))).alias("dst"),
+        F.explode(F.try_element_at(decoded(products, "related"), F.lit("also_viewed"))).alias("dst"),
     )
 
 
 def also_viewed_features(products: DataFrame) -> DataFrame:
     """Per product: countAlsoViewed (raw list length) and meanPriceAlsoViewed (priced entries)."""
     lists = products.select(
-        "asin", F.try_element_at(decode_related(F.col("related")), F.lit("also_viewed")).alias("ids")
+        "asin", F.try_element_at(decoded(products, "related"), F.lit("also_viewed")).alias("ids")
     )
     edges = lists.select(F.col("asin").alias("src"), F.explode("ids").alias("dst"))
     means = (
@@ -257,8 +246,8 @@ def category_also_viewed_mix(products: DataFrame) -> DataFrame:
     listed product before the lookup, so a popular product is a few rows there.
     """
     edges = products.select(
-        root_category(decode_categories(F.col("categories"))).alias("src_category"),
-        F.explode(F.try_element_at(decode_related(F.col("related")), F.lit("also_viewed"))).alias("dst"),
+        root_category(decoded(products, "categories")).alias("src_category"),
+        F.explode(F.try_element_at(decoded(products, "related"), F.lit("also_viewed"))).alias("dst"),
     ).groupBy("src_category", "dst").agg(F.count(F.lit(1)).alias("n"))
     dst_cats = flatten_catalog(products).select(
         F.col("asin").alias("dst"), F.col("category").alias("dst_category"), F.lit(True).alias("known"))
@@ -410,7 +399,7 @@ def category_price_stats(products: DataFrame) -> DataFrame:
     Category and price come from the same catalog row, so no join is needed.
     """
     rows = products.select(
-        root_category(decode_categories(F.col("categories"))).alias("category"), "price"
+        root_category(decoded(products, "categories")).alias("category"), "price"
     ).where(F.col("category").isNotNull())
     price = F.when(_valid_price(), F.col("price"))
     base = rows.groupBy("category").agg(
@@ -484,9 +473,9 @@ def product_ratings_summary_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def decode_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded columns per product; the failure count per column is written alongside."""
-    decoded = stored_table(decode_catalog(_products(spark, data_dir)), "decoded_catalog")
-    write_summary_json(decode_failure_counts(decoded), fresh_path(spark, "decode_failures"))
-    return decoded
+    typed = stored_table(decode_catalog(_products(spark, data_dir)), "decoded_catalog")
+    write_summary_json(decode_failure_counts(typed), fresh_path(spark, "decode_failures"))
+    return typed
 
 
 def flatten_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.functions.literals import decode_categories, decode_related, decode_sales_rank
 from shelfscope.operators.encoding import category_indexer, fit_encoding, mean_vector
 from shelfscope.operators.models import fit_depths, rmse, select_depth, tree, with_vectors
 from shelfscope.operators.neighbors import cosine_top_k
@@ -30,8 +29,9 @@ from shelfscope.operators.text import (
     vocabulary,
     word_vectors,
 )
+from shelfscope.plans.importing import typed_catalog
 from shelfscope.session import fresh_path, scratch_root
-from shelfscope.sources.sinks import write_summary_json
+from shelfscope.sources.sinks import stored_table, write_summary_json
 from shelfscope.sources.tables import load_table
 
 QUERY_WORDS = ("piano", "rice", "laptop")
@@ -45,13 +45,9 @@ FEATURE_TABLES = ("review_ratings", "product_meta", "product_processed", "ml_fea
 
 
 def load_feature_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The five inputs of the feature job with declared schemas; the catalog's literal columns decoded."""
+    """The five inputs of the feature job with declared schemas; the catalog is decoded once and stored for all tasks."""
     tables = {name: load_table(spark, data_dir, name) for name in FEATURE_TABLES}
-    tables["product_meta"] = tables["product_meta"].withColumns({
-        "salesRank": decode_sales_rank(F.col("salesRank")),
-        "categories": decode_categories(F.col("categories")),
-        "related": decode_related(F.col("related")),
-    })
+    tables["product_meta"] = stored_table(typed_catalog(tables["product_meta"]), "typed_catalog")
     return tables
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.functions.literals import decode_categories, decode_failed, decode_related, decode_sales_rank
+from shelfscope.functions.literals import undecodable
 from shelfscope.functions.reviews import helpful_valid, review_year
 from shelfscope.operators.joins import lookup_join
 from shelfscope.plans.reviewers import REVIEW_COLUMNS
@@ -51,9 +51,9 @@ def catalog_reasons(products: DataFrame) -> DataFrame:
     """Every catalog row with ``reasons``: *_undecodable per literal column, bad_price (NaN or negative)."""
     price = F.col("price")
     reasons = _reasons(
-        (decode_failed(F.col("salesRank"), decode_sales_rank(F.col("salesRank"))), "salesRank_undecodable"),
-        (decode_failed(F.col("categories"), decode_categories(F.col("categories"))), "categories_undecodable"),
-        (decode_failed(F.col("related"), decode_related(F.col("related"))), "related_undecodable"),
+        (undecodable(products, "salesRank"), "salesRank_undecodable"),
+        (undecodable(products, "categories"), "categories_undecodable"),
+        (undecodable(products, "related"), "related_undecodable"),
         (F.coalesce(F.isnan(price) | (price < 0), F.lit(False)), "bad_price"),
     )
     return products.withColumn("reasons", reasons)

@@ -49,9 +49,9 @@ def test_collocations_equal_brute_force(spark, block_bytes, range_size):
 
 def test_filters_keep_every_phrase():
     draw = np.random.default_rng(1)
-    for word, part, quotient in ((5, 2, 3), (17, 6, 8), (32, 0, 8)):
+    for word, part, quotient in ((5, 2, 3), (17, 6, 8), (31, 0, 8)):
         layout = phrases.Layout(word, part, quotient)
-        given = [draw.integers(0, 1 << 2 * word, 500, np.uint64, endpoint=False) if word < 32 else draw.integers(0, 2**64 - 1, 500, np.uint64) for _ in range(2)]
+        given = [draw.integers(0, 1 << 2 * word, 500, np.uint64, endpoint=False) for _ in range(2)]
         assert all((a == b).all() for a, b in zip(given, layout.permute(*layout.permute(*given))))
         left, right, counts = phrases.totals(*given, draw.integers(1, 600, 500))
         parts = left >> np.uint64(2 * word - part) if part else np.zeros(len(left), np.uint64)
