@@ -18,6 +18,17 @@ USER_REVIEWS = T.StructType(
     ]
 )
 
+REVIEW_ARRIVALS = T.StructType(
+    [
+        T.StructField("arrivalID", T.LongType()),
+        T.StructField("unixArrivalTime", T.LongType()),
+        T.StructField("reviewerID", T.StringType()),
+        T.StructField("asin", T.StringType()),
+        T.StructField("overall", T.DoubleType()),
+        T.StructField("unixReviewTime", T.LongType()),
+    ]
+)
+
 REVIEW_RATINGS = T.StructType(
     [
         T.StructField("reviewerID", T.StringType()),
@@ -65,6 +76,7 @@ EMBEDDINGS = T.StructType(
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "user_reviews": USER_REVIEWS,
+    "review_arrivals": REVIEW_ARRIVALS,
     "review_ratings": REVIEW_RATINGS,
     "product_meta": PRODUCT_META,
     "product_processed": PRODUCT_PROCESSED,
