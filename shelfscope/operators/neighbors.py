@@ -43,20 +43,18 @@ def _pair_top_k(k: int):
         # Each query's k most similar candidates: similarity descending, then candidate id ascending.
         sims = np.where(qid[:, None] == cid[None, :], -np.inf, sims)
         keep = min(k, len(cid))
-        out_q, out_c, out_s = [], [], []
-        for i in range(len(qid)):
-            row = sims[i]
-            order = np.lexsort((cid, -row))[:keep]
-            order = order[np.isfinite(row[order])]
-            out_q.append(np.full(len(order), qid[i]))
-            out_c.append(cid[order])
-            out_s.append(row[order])
-        if not out_q:
-            return pd.DataFrame({"vec_id": [], "neighbor_id": [], "similarity": []})
+        # Only candidates at least as similar as a query's k-th best are sorted.
+        least = np.partition(sims, len(cid) - keep, axis=1)[:, len(cid) - keep]
+        query, candidate = np.nonzero((sims >= least[:, None]) & np.isfinite(sims))
+        similarity = sims[query, candidate]
+        order = np.lexsort((cid[candidate], -similarity, query))
+        query, candidate, similarity = query[order], candidate[order], similarity[order]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        top = rank < keep
         return pd.DataFrame({
-            "vec_id": np.concatenate(out_q).astype("int64"),
-            "neighbor_id": np.concatenate(out_c).astype("int64"),
-            "similarity": np.concatenate(out_s).astype("float64"),
+            "vec_id": qid[query[top]].astype("int64"),
+            "neighbor_id": cid[candidate[top]].astype("int64"),
+            "similarity": similarity[top].astype("float64"),
         })
 
     def top_k(pdf):

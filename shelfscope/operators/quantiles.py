@@ -59,9 +59,12 @@ def exact_quantiles(
     group_cols: Sequence[str] = (),
     buckets: int = 128,
     accuracy: int = 10000,
+    interpolate: bool = True,
 ) -> DataFrame:
     """Rows ``(*group_cols, p, value, n)``: interpolated quantiles of non-null, non-NaN values.
 
+    Without ``interpolate``, the value is the smallest observed one that at least a share ``p`` of all values don't exceed.
+
     More ``buckets`` mean fewer distinct values to rank in one task.
     Groups without any value produce no rows; callers that need a NULL row for
     them left-join the result to their group list.
@@ -95,7 +98,8 @@ def exact_quantiles(
     prob_array = F.array(*[F.lit(float(p)) for p in probs])
     targets = (
         index.select(*g, "n", "ranges", F.explode(prob_array).alias("p"))
-        .withColumn("h", (F.col("n") - 1).cast("double") * F.col("p"))
+        .withColumn("h", (F.col("n") - 1).cast("double") * F.col("p") if interpolate
+                    else F.greatest(F.ceil(F.col("n") * F.col("p")) - 1, F.lit(0)).cast("double"))
         .withColumn("lo", F.floor("h"))
         .withColumn("frac", F.col("h") - F.col("lo"))
         .withColumn("hi", F.when(F.col("frac") > 0, F.col("lo") + 1).otherwise(F.col("lo")))

@@ -25,8 +25,6 @@ from shelfscope.session import fresh_path
 from shelfscope.sources.sinks import read_summary_json, stored_table, write_single_text, write_summary_json
 from shelfscope.sources.tables import load_table
 
-# Accuracy of approximate medians: the rank error is at most n / accuracy.
-MEDIAN_ACCURACY = 100000
 # Share of catalog rows sampled to find popular listed products before a lookup.
 HOT_KEY_SAMPLE = 0.01
 SAMPLE_SEED = 102
@@ -267,21 +265,22 @@ def category_also_viewed_mix(products: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- imputation
 
 
-def impute_catalog(products: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
-    """Fill missing prices with the mean and with an (observed) median, and empty titles with 'unknown'.
+def observed_median(products: DataFrame) -> F.Column:
+    """The median price as a scalar: always a price that occurs, the lower of two middle ones."""
+    return exact_quantiles(products, "price", [0.5], interpolate=False).select("value").scalar()
 
-    The two fill values come from one aggregation, used as a scalar subquery:
-    it runs once and its single row reaches every task, and the plan stays lazy.
+
+def impute_catalog(products: DataFrame) -> DataFrame:
+    """Fill missing prices with the mean and with an observed median, and empty titles with 'unknown'.
+
+    The two fill values are scalar subqueries: each runs once and its single value reaches every task, and the plan stays lazy.
     """
-    fills = products.where(_valid_price()).agg(F.struct(
-        F.avg("price").alias("mean_fill"),
-        F.percentile_approx("price", 0.5, accuracy).alias("median_fill"),
-    )).scalar()
+    mean, median = products.agg(F.avg(F.when(_valid_price(), F.col("price")))).scalar(), observed_median(products)
     valid = _valid_price()
     return products.select(
         "asin",
-        F.when(valid, F.col("price")).otherwise(fills["mean_fill"]).alias("meanImputedPrice"),
-        F.when(valid, F.col("price")).otherwise(fills["median_fill"]).alias("medianImputedPrice"),
+        F.when(valid, F.col("price")).otherwise(mean).alias("meanImputedPrice"),
+        F.when(valid, F.col("price")).otherwise(median).alias("medianImputedPrice"),
         F.coalesce(F.nullif(F.col("title"), F.lit("")), F.lit("unknown")).alias("unknownImputedTitle"),
     )
 
@@ -385,12 +384,10 @@ def price_quantiles(products: DataFrame, probs=PRICE_QUANTILE_PROBS) -> DataFram
     return wanted.join(found, "p", "left").select("p", "value")
 
 
-def approx_price_median(products: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
-    price = F.when(_valid_price(), F.col("price"))
-    return products.agg(
-        F.count(price).alias("n"),
-        F.percentile_approx(price, 0.5, accuracy).alias("median"),
-    )
+def approx_price_median(products: DataFrame) -> DataFrame:
+    """Number of valid prices and their observed median."""
+    counted = products.agg(F.count(F.when(_valid_price(), F.col("price"))).alias("n"))
+    return counted.select("n", observed_median(products).alias("median"))
 
 
 def category_price_stats(products: DataFrame) -> DataFrame:
@@ -580,7 +577,7 @@ def category_also_viewed_mix_job(spark: SparkSession, data_dir: str) -> DataFram
 def brand_variants(products: DataFrame) -> DataFrame:
     """Per stored brand: its form in lower case without trailing blanks, its products, and how many spellings share that form."""
     stored = products.where(F.col("brand").isNotNull()).groupBy("brand").agg(F.count(F.lit(1)).alias("products"))
-    folded = stored.withColumn("folded_brand", F.regexp_replace(F.lower("brand"), " +$", ""))
+    folded = stored.withColumn("folded_brand", F.rtrim(F.lower("brand")))
     spellings = folded.groupBy("folded_brand").agg(F.count(F.lit(1)).alias("spellings"))
     return folded.join(spellings, "folded_brand").select("folded_brand", "brand", "products", "spellings")
 

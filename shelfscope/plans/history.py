@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfscope.functions.missing import nan_to_null
+from shelfscope.functions.literals import decoded
+from shelfscope.functions.missing import nan_to_null, valid_number
 from shelfscope.operators.joins import lookup_join
 from shelfscope.operators.running import totals_before
+from shelfscope.plans import catalog
 from shelfscope.sources.sinks import stored_table
 from shelfscope.sources.tables import load_table
 
@@ -28,6 +30,34 @@ def rating_before_review(reviews: DataFrame) -> DataFrame:
         F.try_divide("total", "number").alias("earlier_mean_rating"))
 
 
+# ---------------------------------------------------------------- examples
+
+# 2013-01-01 UTC
+TEST_FROM = 1_356_998_400
+
+
+def rating_examples(reviews: DataFrame, products: DataFrame, test_from: int = TEST_FROM) -> DataFrame:
+    """Examples for a model that predicts ratings, with nothing in them that wasn't known when the review was written.
+
+    Counts and means are those of the product's and the reviewer's earlier ratings; the rest describes the product.  Reviews
+    from ``test_from`` on are for testing.
+    """
+    rows = reviews.where(valid_number(F.col("overall"))).select("reviewerID", "asin", "unixReviewTime", "overall")
+    examples = rows
+    for key, name in (("asin", "product"), ("reviewerID", "reviewer")):
+        before = totals_before(rows, key, "unixReviewTime", "overall", MONTH)
+        before = before.select(key, "unixReviewTime", F.col("number").alias(f"{name}_count"), F.try_divide("total", "number").alias(f"{name}_mean"))
+        examples = examples.join(before, [key, "unixReviewTime"], "left")
+    flat = catalog.flatten_catalog(products).select("asin", "category", "bestSalesRank")
+    viewed = products.select("asin", F.array_size(F.try_element_at(decoded(products, "related"), F.lit("also_viewed"))).cast("long").alias("countAlsoViewed"))
+    features = catalog.impute_catalog(products).select("asin", F.col("meanImputedPrice").alias("price")).join(flat, "asin").join(viewed, "asin")
+    known = lookup_join(examples, features, "asin", "left", key_sample=rows)
+    return known.select(
+        *rows.columns, F.coalesce("product_count", F.lit(0)).alias("product_count"), "product_mean",
+        F.coalesce("reviewer_count", F.lit(0)).alias("reviewer_count"), "reviewer_mean", "price", "category", "bestSalesRank", "countAlsoViewed",
+        F.when(F.col("unixReviewTime") >= test_from, "test").otherwise("train").alias("example_set"))
+
+
 # ---------------------------------------------------------------- periods
 
 # Errors: 0.8% of distinct counts and 0.3% of ranks, one standard deviation each.
@@ -101,6 +131,13 @@ def rating_before_review_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_before_review(load_table(spark, data_dir, "user_reviews"))
 
 
+def rating_examples_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the training and the test examples as two tables and returns both."""
+    examples = stored_table(rating_examples(load_table(spark, data_dir, "user_reviews"), load_table(spark, data_dir, "product_meta")), "rating_examples")
+    parts = [stored_table(examples.where(F.col("example_set") == name), f"{name}_examples") for name in ("train", "test")]
+    return parts[0].union(parts[1])
+
+
 def review_period_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the daily summaries, then answers the 30 days up to each day from them."""
     return period_summaries(stored_table(daily_summaries(load_table(spark, data_dir, "user_reviews")), "daily_summaries"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from shelfscope.functions.reviews import helpful_votes, review_year, total_votes
-from shelfscope.operators.quantiles import approx_quantiles, exact_quantiles, keyed_join
+from shelfscope.operators.quantiles import exact_quantiles, keyed_join
 from shelfscope.session import fresh_path
 from shelfscope.sources.csv import infer_csv_schema, read_csv_typed
 from shelfscope.sources.schemas import USER_REVIEWS
@@ -94,9 +94,9 @@ def reviewer_summary(profile: DataFrame) -> DataFrame:
     return _summary(profile, exact_quantiles(profile_long(profile), "value", QUARTILES, ["measure"]))
 
 
-def reviewer_summary_approx(profile: DataFrame, accuracy: int = 100000) -> DataFrame:
-    """As reviewer_summary, with sketch-based quartiles (observed values, rank error <= n/accuracy)."""
-    return _summary(profile, approx_quantiles(profile_long(profile), "value", QUARTILES, ["measure"], accuracy))
+def reviewer_summary_approx(profile: DataFrame) -> DataFrame:
+    """As reviewer_summary, with observed values as quartiles instead of interpolated ones."""
+    return _summary(profile, exact_quantiles(profile_long(profile), "value", QUARTILES, ["measure"], interpolate=False))
 
 
 def summary_report(summary: DataFrame) -> DataFrame:
@@ -179,7 +179,7 @@ def reviewer_rating_histogram(reviews: DataFrame) -> DataFrame:
 
 def review_words(text: F.Column) -> F.Column:
     """Number of whitespace-separated words in the whole text; NULL for a NULL text."""
-    return F.size(F.regexp_extract_all(text, F.lit(r"\S+"), 0))
+    return F.regexp_count(text, F.lit(r"\S+"))
 
 
 def review_length_by_rating(reviews: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfscope.session import fresh_path
 from shelfscope.sources.schemas import REVIEW_ARRIVALS
 from shelfscope.sources.tables import table_path
-from shelfscope.streaming.jobs import read_stream
+from shelfscope.streaming.jobs import FILES_PER_BATCH, read_stream
 
 KEYS = ("reviewerID", "asin")
 VALUES = ("overall", "unixReviewTime", "arrivalID")
@@ -27,7 +27,7 @@ def newest_ratings(arrivals: DataFrame) -> DataFrame:
     return arrivals.groupBy(*KEYS).agg(newest.alias("newest")).select(*KEYS, "newest.*")
 
 
-def update_ratings(spark: SparkSession, source: str, checkpoint_dir: str, table_dir: str, max_files_per_trigger: int = 100) -> None:
+def update_ratings(spark: SparkSession, source: str, checkpoint_dir: str, table_dir: str, max_files_per_trigger: int = FILES_PER_BATCH) -> None:
     """Applies all arrivals that the checkpoint doesn't list yet.  A run that stops anywhere is taken up by the next one."""
     def write_changes(batch: DataFrame, batch_id: int) -> None:
         newest_ratings(batch).write.mode("append").parquet(f"{table_dir}/changes={batch_id}")

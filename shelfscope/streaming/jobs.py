@@ -31,8 +31,12 @@ from shelfscope.sources.schemas import REVIEW_RATINGS, USER_REVIEWS
 from shelfscope.sources.tables import table_path
 
 
+# Files that one micro-batch takes at most.
+FILES_PER_BATCH = 100
+
+
 def read_stream(spark: SparkSession, source_dir: str, schema: T.StructType, file_glob: str | None = None,
-                max_files_per_trigger: int = 1) -> DataFrame:
+                max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files of ``source_dir`` (optionally only those matching ``file_glob``) in arrival order."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
@@ -112,15 +116,15 @@ def daily_review_updates(reviews: DataFrame) -> DataFrame:
 
 
 def run_product_ratings_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, sink_dir: str,
-                               file_glob: str | None = None) -> DataFrame:
-    updates = product_ratings_updates(read_stream(spark, source_dir, REVIEW_RATINGS, file_glob))
+                               file_glob: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    updates = product_ratings_updates(read_stream(spark, source_dir, REVIEW_RATINGS, file_glob, max_files_per_trigger))
     run_update_stream(updates, checkpoint_dir, sink_dir)
     return latest_per_key(spark, sink_dir, ["asin"], ["countRating", "meanRating"], updates.schema)
 
 
 def run_reviewer_profile_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, sink_dir: str,
-                                file_glob: str | None = None) -> DataFrame:
-    updates = reviewer_profile_updates(read_stream(spark, source_dir, USER_REVIEWS, file_glob))
+                                file_glob: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    updates = reviewer_profile_updates(read_stream(spark, source_dir, USER_REVIEWS, file_glob, max_files_per_trigger))
     run_update_stream(updates, checkpoint_dir, sink_dir)
     return latest_per_key(spark, sink_dir, ["reviewerID"], [
         "number_products_rated", "avg_ratings", "reviewing_since", "helpful_votes", "total_votes"],
@@ -128,8 +132,8 @@ def run_reviewer_profile_stream(spark: SparkSession, source_dir: str, checkpoint
 
 
 def run_review_daily_counts_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, sink_dir: str,
-                                   file_glob: str | None = None) -> DataFrame:
-    updates = daily_review_updates(read_stream(spark, source_dir, USER_REVIEWS, file_glob))
+                                   file_glob: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    updates = daily_review_updates(read_stream(spark, source_dir, USER_REVIEWS, file_glob, max_files_per_trigger))
     run_update_stream(updates, checkpoint_dir, sink_dir)
     return latest_per_key(spark, sink_dir, ["review_date"], ["reviews", "mean_rating"], updates.schema)
 
