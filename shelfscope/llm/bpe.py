@@ -3,7 +3,7 @@
 Texts are split by the vocabulary's pattern; every distinct piece of a batch is encoded once.  Pieces of
 similar length form padded matrices of token ids.  In each round every row merges its leftmost pair of
 minimum rank, found by a hashed lookup of all neighbouring pairs, and is compacted; rows without a pair
-leave the matrix.
+leave the matrix.  A very long piece would be copied in each of its rounds, so it takes the same merges from a heap.
 
 The pattern always starts a new piece at a blank before a visible character.  So texts are first cut
 there, which is quick, and only words that a worker hasn't met yet go through the pattern.
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import heapq
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -34,6 +35,8 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD_START = re.compile(f" (?=[^{WHITE}])")
 # Distinct words whose ids a worker remembers, from one task to the next.
 REMEMBERED = 250_000
+# Bytes from which on a piece doesn't go into a matrix.
+LONG_PIECE = 1000
 # Characters of text that a task splits before it encodes their new words together.
 TEXTS_AT_ONCE = 1_500_000
 
@@ -90,6 +93,8 @@ class Vocabulary:
         for i, piece in enumerate(pieces):
             if (rank := self.whole.get(piece)) is not None:
                 out[i] = rank.to_bytes(4, "little")
+            elif len(piece) > LONG_PIECE:
+                out[i] = self._merge_long(piece)
             else:
                 buckets.setdefault((len(piece) - 1).bit_length(), []).append(i)
         for width, members in buckets.items():
@@ -98,6 +103,27 @@ class Vocabulary:
                 self._merge(pieces, members[at : at + step], out)
         return out
 
+    def _merge_long(self, piece: bytes) -> bytes:
+        parts = [piece[i : i + 1] for i in range(len(piece))]
+        before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
+        pairs = [(rank, i) for i in range(len(parts) - 1) if (rank := self.whole.get(piece[i : i + 2])) is not None]
+        heapq.heapify(pairs)
+        while pairs:
+            rank, at = heapq.heappop(pairs)
+            right = after[at]
+            # A pair whose parts have changed since is no longer there.
+            if parts[at] is None or right == len(parts) or self.whole.get(parts[at] + parts[right]) != rank:
+                continue
+            parts[at] += parts[right]
+            parts[right] = None
+            after[at] = after[right]
+            if after[at] < len(parts):
+                before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0 and after[left] < len(parts) and (new := self.whole.get(parts[left] + parts[after[left]])) is not None:
+                    heapq.heappush(pairs, (new, left))
+        return np.array([self.whole[part] for part in parts if part is not None], "<i4").tobytes()
+
     def _merge(self, pieces: list[bytes], members: list[int], out: list[bytes]) -> None:
         rows = np.array(members)
         length = np.array([len(pieces[i]) for i in members])
@@ -178,7 +204,8 @@ class Codec:
     """Column functions for one vocabulary, which is sent to the executors once (a few megabytes)."""
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary, pattern: str = PATTERN):
-        self.shared, self.pattern = spark.sparkContext.broadcast(vocabulary), pattern
+        # Only plain values are sent, so executors need no copy of this package.
+        self.shared, self.pattern = spark.sparkContext.broadcast(vars(vocabulary)), pattern
 
     def encode(self, text: Column) -> Column:
         """Token ids as array<int>; NULL and empty texts have none.  No special tokens are recognised."""
@@ -186,7 +213,9 @@ class Codec:
 
         @F.arrow_udf(ArrayType(IntegerType()))
         def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = Encoder(shared.value, pattern)
+            vocabulary = Vocabulary.__new__(Vocabulary)
+            vocabulary.__dict__ = shared.value
+            encoder = Encoder(vocabulary, pattern)
             for texts in batches:
                 rows = [ids for part in in_parts(texts) for ids in encoder.encode(part)]
                 ends = np.cumsum([0] + [len(row) // 4 for row in rows])
@@ -201,7 +230,7 @@ class Codec:
         @F.arrow_udf(BinaryType())
         def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for lists in batches:
-                yield pa.array([b"".join(map(shared.value.tokens.__getitem__, numbers(x).tolist())) for x in lists], pa.binary())
+                yield pa.array([b"".join(map(shared.value["tokens"].__getitem__, numbers(x).tolist())) for x in lists], pa.binary())
 
         return text(ids)
 
