@@ -9,6 +9,7 @@ error; each step is one pass over the documents in which only sums per domain le
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -29,9 +30,10 @@ UNWANTED = ("poor", "toxic")
 # The classifier learns from at most so many labelled documents, chosen by a hash of their ids.
 TRAINING_ROWS = 20_000
 FEATURES = 1 << 14
-STEPS = 25
-# Rates this close to a whole number are rounded to it.
-NEARLY_WHOLE = 0.15
+# Steps without progress after which the targets count as out of reach.
+PATIENCE = 4
+# Rates this close to a whole number are rounded to it.  That moves no domain's share by more than a tenth of this.
+NEARLY_WHOLE = 0.02
 
 
 def terms(text: Column) -> Column:
@@ -108,16 +110,23 @@ def fit_moves(members: DataFrame, targets: Mapping[str, float]) -> list[np.ndarr
     """The steps, a number per domain each, that lead from rates of one to the targets.
 
     The words to reach in all are such that the domain with the largest target keeps what it has.  Steps never raise
-    the rates of UNWANTED domains.
+    the rates of UNWANTED domains.  Where no rates reach the targets, a warning names the gap that is left.
     """
     wanted, bounded = np.array([targets[d] for d in DOMAINS]), np.isin(DOMAINS, UNWANTED)
     wanted, moves = wanted / wanted.sum(), []
     now, matrix = sums(members, moves)
     goal = wanted * now[wanted.argmax()] / wanted.max()
     goal = np.where(bounded, np.minimum(goal, now), goal)
-    for _ in range(STEPS):
+    least, tried = np.inf, 0
+    while goal.sum():
         error = np.where(bounded, np.maximum(now - goal, 0), now - goal)
-        if np.abs(error).max() <= 1e-3 * goal.sum() or not goal.sum():
+        gap = np.abs(error).max() / goal.sum()
+        tried = 0 if gap < 0.99 * least else tried + 1
+        least = min(gap, least)
+        if gap <= 1e-3:
+            break
+        if tried == PATIENCE:
+            warnings.warn(f"the mixture stays {gap:.1%} of all words away from its targets", stacklevel=2)
             break
         # Scaling the gradient by the step matrix makes rare domains move as fast as common ones.
         moves.append(step(matrix + 1e-6 * np.trace(matrix) * np.eye(len(goal)), error, bounded))

@@ -80,3 +80,16 @@ def test_rare_toxic_and_poor_texts_are_not_repeated(spark):
         rate = dict(zip([k[0] for k in kinds], mixing.rates(np.array([k[2] for k in kinds]), moves)))
         assert rate["toxic"] < 1.05 and rate["poor"] < 1.05 and 0.95 < rate["good"] < 1.05
         assert (rate["toxic"] < 0.2) == (toxic == 0.1) and (rate["poor"] < 0.2) == (poor == 0.3)
+
+
+def test_copies_meet_the_targets_where_poor_text_is_slightly_over_its_own(spark):
+    draw, rows, labels = random.Random(8), [], []
+    for i in range(12_000):  # "|" marks made-up poor texts, 57 in 1,000
+        poor = i % 1000 < 57
+        rows.append(" ".join([f"w{draw.randrange(50)}" for _ in range(15)] + ["|"] * 5 * poor))
+        if i % 3 == 0:
+            labels.append((100 + i, int(not poor), 0))
+    got = mixing.mixture(documents(spark, rows, odd=False), spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    words = F.col("words") * F.col("copies")
+    share = got.agg((F.sum(words * F.col("p_poor")) / F.sum(words)).alias("poor"), F.avg((F.col("copies") == 1).cast("int")).alias("kept")).first()
+    assert abs(share.poor - 0.05) < 0.004 and share.kept > 0.98
