@@ -128,10 +128,11 @@ def near_lines(lines: DataFrame, places: DataFrame, docs: DataFrame, max_edits:
     ``places`` has the hash ``h`` and first place of each line.  Lines meet by their hashes alone, which keeps
     the many rows of keys short; only those that share a key have their letters counted.
     """
-    shared = sharing(lines, max_edits)
-    wanted = places.join(shared.select("h").distinct(), "h").groupBy(*ROW).agg(F.collect_list(F.struct("pos", "h")).alias("wanted"))
-    texts = lines_at(same_row(docs, wanted), "wanted").select("place.h", F.struct(*ROW, "place.pos").alias("p"), "line")
-    counted = shared.join(texts.select("h", letter_counts().alias("counts")), "h")
+    # A line has few keys, so they travel with it, and all that follows reads one table.
+    shared = sharing(lines, max_edits).groupBy("h").agg(F.collect_list(F.struct("key", "own")).alias("keys"))
+    wanted = places.join(shared, "h").groupBy(*ROW).agg(F.collect_list(F.struct("pos", "h", "keys")).alias("wanted"))
+    texts = lines_at(same_row(docs, wanted), "wanted").select("place.h", "place.keys", F.struct(*ROW, "place.pos").alias("p"), "line")
+    counted = texts.select("h", letter_counts().alias("counts"), "keys").select("h", "counts", F.inline("keys"))
     asked, stored = (counted.where(used).select("key", F.col("h").alias(side), F.col("counts").alias(f"{side}_counts")) for side, used in (("a", "true"), ("b", "own")))
     # One edit changes two counts by one at most.
     alike = (F.col("a") != F.col("b")) & (count_difference(F.col("a_counts"), F.col("b_counts")) <= 2 * max_edits)
