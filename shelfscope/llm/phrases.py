@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscope.llm.tables import read_table, written
@@ -36,6 +36,9 @@ BLOCK_BYTES = 8_000_000
 # Phrase occurrences that one range of the merged filters stands for, at most.
 RANGE_SIZE = 4_000_000
 
+# Quotients in a range.  More of them shorten every remainder, but each takes a bit of its own.
+QUOTIENT_BITS = 12
+
 
 def in_blocks(data: bytes, size: int) -> Iterator[bytes]:
     """Cuts text at line feeds into blocks of at most ``size`` bytes; a longer piece stays whole."""
@@ -236,18 +239,21 @@ def frequent_phrases(docs: DataFrame, min_count: int, block_bytes: int = BLOCK_B
     words = written(blocks.select("lang", F.inline(F.arrays_zip("words", "counts"))).groupBy("lang", F.col("words").alias("word")).agg(
         F.sum("counts").alias("f")), "words")
     languages = words.groupBy("lang").agg(F.sum("f").alias("n"))
-    # Only words as frequent as a phrase has to be can stand in one.  Their numbers stay small as long as the files of the table are alike.
+    # Only words as frequent as a phrase has to be can stand in one.
     vocabulary = written(words.where(F.col("f") >= min_count).select("lang", "word", "f", F.monotonically_increasing_id().alias("row")), "vocabulary")
     file, row = F.shiftright("row", 33), F.col("row").bitwiseAND(F.lit((1 << 33) - 1))
-    files, rows, occurrences = vocabulary.agg(F.max(file), F.max(row), F.sum("f")).first()
-    if files is None:
-        return languages, vocabulary.select("lang", "word", "f", F.col("row").alias("number")), vocabulary.select(F.array("row").alias("numbers"), F.col("f").alias("a"))
-    vocabulary = vocabulary.select("lang", "word", "f", (row * (files + 1) + file + 1).alias("number"))
-    word_bits = ((rows + 1) * (files + 1)).bit_length()
+    size, occurrences = vocabulary.agg(F.count(F.lit(1)), F.sum("f")).first()
+    # Numbered from 1 on without gaps: each file starts after those before it, and only the files' sizes meet in one task.
+    before = F.sum("count").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
+    starts = vocabulary.groupBy(file.alias("file")).count().select("file", F.coalesce(before, F.lit(0)).alias("start"))
+    vocabulary = vocabulary.withColumn("file", file).join(starts, "file").select("lang", "word", "f", (row + F.col("start") + 1).alias("number"))
+    if not size:
+        return languages, vocabulary, vocabulary.select(F.array("number").alias("numbers"), F.col("f").alias("a"))
+    word_bits = size.bit_length()
     if word_bits > 31:
         raise ValueError("more than two billion frequent words")
     part_bits = min(2 * word_bits, (occurrences * (MAX_WORDS - 1) // range_size).bit_length())
-    layout = Layout(word_bits, part_bits, min(8, 2 * word_bits - part_bits))
+    layout = Layout(word_bits, part_bits, min(QUOTIENT_BITS, 2 * word_bits - part_bits))
     met = blocks.select("block", "lang", F.posexplode("words").alias("at", "word")).join(vocabulary, ["lang", "word"])
     known = met.groupBy("block").agg(F.collect_list(F.struct("at", F.col("number").cast("int"))).alias("known"))
     coded = blocks.select("block", "text").join(known, "block").select("text", "known")
