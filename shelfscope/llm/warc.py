@@ -12,6 +12,7 @@ reach the folder's list, from which readers start; what a lost executor leaves b
 from __future__ import annotations
 
 import gzip
+import hashlib
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -23,7 +24,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.tables import read_table
+from shelfscope.llm.tables import read_table, written
 from shelfscope.session import fresh_path
 
 MAGIC = b"\x1f\x8b\x08"
@@ -36,12 +37,13 @@ RECORDS = "page_id string, record_type string, refers_to string, uri string, pay
 def with_revisits(pages: DataFrame, id_col: str, payload_col: str) -> DataFrame:
     """Adds ``payload_digest`` and ``refers_to``: the smallest id with the same payload, if that is another row's.
 
-    Payloads under MIN_SHARED_BYTES stand alone.  Only digests are grouped, after partial aggregation.
+    Payloads under MIN_SHARED_BYTES stand alone.  Only digests are grouped, after partial aggregation.  The shared ones
+    are stored, which leaves the join free to split a payload with very many copies over many tasks.
     """
     payload = F.coalesce(F.col(payload_col), F.lit(""))
     pages = pages.withColumn("payload_digest", F.sha2(payload, 256))
-    shared = pages.where(F.octet_length(payload) >= MIN_SHARED_BYTES).groupBy("payload_digest").agg(
-        F.min(id_col).alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    shared = written(pages.where(F.octet_length(payload) >= MIN_SHARED_BYTES).groupBy("payload_digest").agg(
+        F.min(id_col).alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "shared-payloads")
     joined = pages.join(shared, "payload_digest", "left")
     return joined.withColumn("refers_to", F.when(F.col("refers_to") < F.col(id_col), F.col("refers_to")))
 
@@ -109,7 +111,7 @@ def members(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
         decoder, parts = zlib.decompressobj(31), []
         try:
             parts.append(decoder.decompress(data[:4096]))
-            if not parts[0].startswith(b"WARC/1."):
+            if not parts[0].startswith(b"WARC/"):
                 raise zlib.error("not a record")
         except zlib.error:
             base, data = base + 1, data[1:]
@@ -126,23 +128,61 @@ def members(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
         yield b"".join(parts)
 
 
-def parse(text: bytes) -> tuple:
-    """A record's fields as in RECORDS."""
-    head, _, body = text.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = body[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    length = next((int(line[15:]) for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:")), len(payload))
-    page = [fields[k][10:-1] or None if k in fields else None for k in ("WARC-Record-ID", "WARC-Refers-To")]
-    revisit = fields["WARC-Type"] == "revisit"
-    return (page[0], fields["WARC-Type"], page[1], fields.get("WARC-Target-URI"), length if revisit else len(payload),
-            fields["WARC-Payload-Digest"].removeprefix("sha256:"), None if revisit else payload)
+def named(value: str | None) -> str | None:
+    """The id in a record's address: a page id where ``record`` wrote one, else the whole address without brackets."""
+    return (value or "").strip("<>").removeprefix("urn:page:") or None
+
+
+def fields(head: bytes) -> dict[str, str]:
+    """Header fields by lower-case name; indented lines go on with the value above them."""
+    lines = head.decode("utf-8", "replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
+    return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines[1:])}
+
+
+def parse(text: bytes) -> Iterator[tuple]:
+    """The fields, as in RECORDS, of each record of a member; most members hold one.
+
+    The payload of an HTTP message is what follows its header, as transferred; that of any other record is its whole block.
+    Without a digest in the header, the payload's SHA-256 stands in; other digests than SHA-256 keep their label.
+    """
+    at = 0
+    while text.startswith(b"WARC/", at):
+        start = text.index(b"\r\n\r\n", at) + 4
+        about = fields(text[at : start - 4])
+        at = start + int(about["content-length"])
+        payload, length = text[start:at], None
+        if about.get("content-type", "").lower().startswith("application/http"):
+            http, _, payload = payload.partition(b"\r\n\r\n")
+            length = fields(http).get("content-length", "")
+        revisit = about["warc-type"] == "revisit"
+        digest = about.get("warc-payload-digest") or (None if revisit else hashlib.sha256(payload).hexdigest())
+        yield (named(about.get("warc-record-id")), about["warc-type"], named(about.get("warc-refers-to")), about.get("warc-target-uri"),
+               int(length) if revisit and length and length.isdecimal() else len(payload),
+               digest and digest.removeprefix("sha256:"), None if revisit else payload)
+        while text.startswith(b"\r\n", at):
+            at += 2
 
 
 def read_warc(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The records of a folder that ``write_warc`` filled; columns as in RECORDS, payload NULL for revisits."""
+    files = spark.read.schema("name string, bytes long").parquet(f"{folder}/files")
+    return read_files(files.select(F.concat(F.lit(f"{folder}/records/"), "name").alias("path"), "bytes"), split_bytes)
+
+
+def read_archives(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """The records of all ``.warc.gz`` files below ``path``, whoever wrote them; columns as in RECORDS.
+
+    All types of records are returned, ``warcinfo`` and ``request`` among them.  A record's id is its address where it
+    names no page.  A folder without such files gives an empty table.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").option("recursiveFileLookup", True).load(path)
+    return read_files(files.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("bytes")), split_bytes)
+
+
+def read_files(files: DataFrame, split_bytes: int) -> DataFrame:
+    """The records of the files in ``files`` (path, bytes), read in ranges of ``split_bytes``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
         names = [column.split()[0] for column in RECORDS.split(", ")]
         types = [{"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}[c.split()[1]] for c in RECORDS.split(", ")]
 
@@ -150,11 +190,12 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES)
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
         for splits in batches:
-            for name, start, end in zip(*(c.to_pylist() for c in splits.columns)):
+            for path, start, end in zip(*(c.to_pylist() for c in splits.columns)):
                 rows, size = [], 0
-                with store.open_input_file(f"{root}/records/{name}") as file:
+                store, name = fs.FileSystem.from_uri(path)
+                with store.open_input_file(name) as file:
                     for text in members(file, start, end):
-                        rows.append(parse(text))
+                        rows += parse(text)
                         size += len(text)
                         if size > 16 * BLOCK:
                             yield batch(rows)
@@ -162,12 +203,11 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES)
                 if rows:
                     yield batch(rows)
 
-    files = spark.read.schema("name string, bytes long").parquet(f"{folder}/files").where("bytes > 0")
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(split_bytes).cast("long")))
-    splits = files.select("name", starts.alias("start")).select("name", "start", (F.col("start") + split_bytes).alias("end"))
+    splits = files.where("bytes > 0").select("path", starts.alias("start")).withColumn("end", F.col("start") + split_bytes)
     # One small row stands for megabytes, so the rows are dealt out over all tasks.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return splits.repartition(tasks, "name", "start").mapInArrow(read, RECORDS)
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return splits.repartition(tasks, "path", "start").mapInArrow(read, RECORDS)
 
 
 def page_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:

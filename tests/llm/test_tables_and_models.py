@@ -1,3 +1,5 @@
+import gzip
+import hashlib
 import random
 
 import numpy as np
@@ -50,6 +52,45 @@ def test_archives_round_trip_over_small_splits(spark, tmp_path):
             assert (row.record_type, row.refers_to, bytes(row.payload).decode()) == ("response", None, html or "")
 
 
+def test_archives_of_other_writers(spark, tmp_path):
+    def entry(kind, body, *more):
+        head = "\r\n".join(["WARC/1.0", f"warc-type: {kind}", f"CONTENT-LENGTH:{len(body)}", *more])
+        return head.encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
+
+    http = "Content-Type: application/http; msgtype=response"
+    page = b"HTTP/1.1 200 OK\r\nX: 1\r\n\r\n<p>a\r\n\r\nb"
+    parts = [
+        entry("warcinfo", b"software: made up\r\n", "Content-Type: application/warc-fields", "WARC-Record-ID: <urn:uuid:0>"),
+        entry("request", b"GET / HTTP/1.1\r\nHost: a.example\r\n\r\n", "Content-Type: application/http; msgtype=request"),
+        entry("response", page, http, "WARC-Target-URI: http://a.example/\r\n  long", "WARC-Record-ID: <urn:uuid:1>"),
+        entry("response", page, http, "WARC-Payload-Digest: sha1:ABC") + entry("metadata", b""),
+        entry("revisit", b"HTTP/1.1 200 OK\r\ncontent-length: 9\r\n\r\n", http, "WARC-Refers-To: <urn:uuid:1>"),
+    ]
+    folder = tmp_path / "a folder" / "deep"
+    folder.mkdir(parents=True)
+    (folder / "made.warc.gz").write_bytes(b"".join(map(gzip.compress, parts)))
+    (folder / "notes.txt").write_text("no archive")
+    got = sorted(warc.read_archives(spark, str(tmp_path), split_bytes=100).collect(), key=lambda r: (r.record_type, r.page_id or ""))
+    sha = lambda b: hashlib.sha256(b).hexdigest()
+    body, info = b"<p>a\r\n\r\nb", b"software: made up\r\n"
+    assert [tuple(r) for r in got] == [
+        (None, "metadata", None, None, 0, sha(b""), b""),
+        (None, "request", None, None, 0, sha(b""), b""),
+        (None, "response", None, None, len(body), "sha1:ABC", body),
+        ("urn:uuid:1", "response", None, "http://a.example/  long", len(body), sha(body), body),
+        (None, "revisit", "urn:uuid:1", None, 9, None, None),
+        ("urn:uuid:0", "warcinfo", None, None, len(info), sha(info), info),
+    ]
+
+
+def test_no_pages_and_no_archives(spark, tmp_path):
+    folder = f"file://{tmp_path}/archive"
+    warc.write_warc(spark.createDataFrame([], "page_id long, url string, html string"), folder)
+    assert warc.read_warc(spark, folder).count() == 0
+    (tmp_path / "empty").mkdir()
+    assert warc.read_archives(spark, str(tmp_path / "empty")).count() == 0
+
+
 def test_mixture_reaches_targets_and_leaves_toxic_text_out(spark):
     draw, rows, labels = random.Random(3), [], []
     for i in range(600):  # "vile" marks made-up toxic texts, "|" poor ones
