@@ -27,7 +27,7 @@ CARD = r"[0-9](?:[ -]?+[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 KINDS = ("email", "ip", "card", "phone", "term")
-WORD = r"(?<=[^\p{L}\p{N}])\p{L}{3,40}(?=[^\p{L}\p{N}])"
+WORD = r"(?<=[^\p{L}\p{N}])\p{L}++(?=[^\p{L}\p{N}])"
 BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 NEAR_CHARS = 48
 # A word counts as evidence when it stands near the same entity in so many different surroundings.
@@ -86,10 +86,11 @@ def neighbours(found: DataFrame) -> DataFrame:
 
 
 def revealing_words(near: DataFrame, words: DataFrame) -> DataFrame:
-    """(entity, term) pairs whose disclosure reaches MIN_DISCLOSURE; ``words`` has all words of the corpus as ``term``."""
-    pairs = near.groupBy("entity", "term", "surroundings").agg(F.count(F.lit(1)).alias("n")).groupBy("entity", "term").agg(
-        F.count(F.lit(1)).alias("seen"), F.sum("n").alias("together")).where(F.col("seen") >= MIN_SURROUNDINGS)
-    counts = words.groupBy("term").agg(F.count(F.lit(1)).alias("times"))
+    """(entity, term) pairs whose disclosure reaches MIN_DISCLOSURE; ``words`` (term, n) adds up to the words of the corpus."""
+    pairs = written(near.groupBy("entity", "term", "surroundings").agg(F.count(F.lit(1)).alias("n")).groupBy("entity", "term").agg(
+        F.count(F.lit(1)).alias("seen"), F.sum("n").alias("together")).where(F.col("seen") >= MIN_SURROUNDINGS), "pairs")
+    # Stored, the texts are split into words once, and a word beside very many entities leaves the join free to split it.
+    counts = written(words.groupBy("term").agg(F.sum("n").alias("times")), "word-counts")
     entities = near.groupBy("entity").agg(F.count(F.lit(1)).alias("beside"))
     total = counts.agg(F.sum("times")).scalar()
     # Of the entity's information log(total / beside), the word leaves log(times / together) open.
@@ -131,14 +132,31 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             F.rpad(F.substring("__text", s["end"] + NEAR_CHARS + 1, F.lit(1)), 1, " ")).alias("around")))
     found = written(given.select("__id", "__key", "__text", patterns(text).alias("spans")).select("__id", "__key", "spans", near.alias("near")), "personal")
     beside = written(neighbours(found.where(F.size("near") > 0)), "neighbours")
-    words = given.select(F.explode(F.split(F.lower(text), BETWEEN_WORDS)).alias("term"))
-    revealing = written(revealing_words(beside, words).select("term").distinct(), "revealing")
+    words = given.select(F.explode(F.split(F.lower(text), BETWEEN_WORDS)).alias("term"), F.lit(1).alias("n"))
+    # A name inside its own address is no use of the name elsewhere.
+    inside = found.select(F.explode("spans.value").alias("value")).select(
+        F.explode(F.split(F.lower("value"), BETWEEN_WORDS)).alias("term"), F.lit(-1).alias("n"))
+    revealing = written(revealing_words(beside, words.union(inside)).select("term").distinct(), "revealing")
     joined = same_row(found.drop("near"), places(given, revealing), "left")
     apart = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     spans = F.concat("spans", F.coalesce(apart, F.array().cast(SPANS)))
     return joined.select(F.col("__id").alias(id_col), F.col("__key").alias("key"), spans.alias("spans"))
 
 
+def remove_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per row: id, ``spans`` as in ``find_personal_data``, and ``clean_text``, with a label such as ``[email]`` in place of each span.
+
+    NULL texts become empty ones; texts without personal data stay as they are.
+    """
+    found = find_personal_data(docs, id_col, text_col).where(F.size("spans") > 0).dropDuplicates(["key"])
+    found = written(found.select(F.col("key").alias("__key"), F.col("spans").alias("__spans")), "found")
+    text = F.coalesce(F.col("__text"), F.lit(""))
+    rows = docs.select(F.col(id_col).alias("__id"), F.xxhash64(id_col, text_col).alias("__key"), F.col(text_col).alias("__text"))
+    return rows.join(found, "__key", "left").select(
+        F.col("__id").alias(id_col), F.coalesce("__spans", F.array().cast(SPANS)).alias("spans"),
+        F.when(F.col("__spans").isNull(), text).otherwise(generalised(text, F.col("__spans"))).alias("clean_text"))
+
+
 def generalised(text: Column, spans: Column) -> Column:
     """The text with each span's kind in brackets in its place; of overlapping spans the first counts."""
     labels = F.array(*[F.lit(f"[{k}]") for k in KINDS])
@@ -158,9 +176,10 @@ def listed(spans: Column) -> Column:
 
 
 def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Personal data per document: counts by pattern, a digest of the patterns' spans, and all spans."""
-    found = find_personal_data(read_table(spark, data_dir, "documents", "doc_id", "text"))
+    """Personal data per document: counts by pattern, a digest of the patterns' spans, all spans, and a digest of the cleaned text."""
+    found = remove_personal_data(read_table(spark, data_dir, "documents", "doc_id", "text"))
     kinds = F.transform("spans", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS[:4])]
     base = listed(F.filter("spans", lambda s: s["kind"] < 4))
-    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+                        F.sha2("clean_text", 256).alias("clean_sha256"))
