@@ -2,9 +2,10 @@
 
 The edges of the graph are all windows of ``window`` consecutive words.  Consecutive windows that share
 their anchor (the word group with the smallest hash inside the window) form a path; equal windows always
-have equal anchors, wherever they occur.  So:
+have equal anchors, wherever they occur.  Quick hashes only choose anchors.  Whether two paths or windows are equal is
+decided by a 128-bit cryptographic digest of the words at their source coordinates.  So:
 
-1. Every document is cut into such paths, about one per fourteen windows.  A path is a row with its anchor, a hash of
+1. Every document is cut into such paths, about one per fourteen windows.  A path is a row with its anchor, the digest of
    all its words, and its source coordinates (document, first window, number of windows).
 2. Anchors that occur once have no repeated window.  Where an anchor repeats with one and the same path,
    the path doesn't branch, and all its windows are repeated.
@@ -18,6 +19,7 @@ All groupings aggregate before the shuffle, and no group's occurrences are gathe
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +30,14 @@ from pyspark.sql import functions as F
 from shelfscope.llm.tables import ROW, read_table, row_key, same_row, written
 
 ANCHOR_WORDS = 6
+# A digest's two halves, as numbers that Spark groups without objects.
+DIGEST = ["digest", "digest_end"]
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
 class Sequence:
-    """Hashes of any run of words of one text; a run's hash doesn't depend on where it stands."""
+    """Hashes and digests of any run of words of one text; neither depends on where the run stands."""
 
     up = down = np.ones(1, np.uint64)
 
@@ -53,24 +57,31 @@ class Sequence:
         mixed = (mixed ^ (mixed >> np.uint64(31))) * MIX
         return mixed ^ (mixed >> np.uint64(29))
 
+    def digests(self, first: np.ndarray, words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        """DIGEST of ``words`` words from each ``first`` on, joined by single blanks."""
+        text = memoryview(b" ".join(self.words))
+        starts = np.r_[0, np.cumsum(np.fromiter(map(len, self.words), np.int64, len(self.words)) + 1)]
+        places = zip(starts[first].tolist(), (starts[first + words] - 1).tolist())
+        halves = np.frombuffer(b"".join(blake2b(text[a:b], digest_size=16).digest() for a, b in places), "<i8")
+        return halves[::2], halves[1::2]
+
 
 def paths(text: str | None, window: int) -> tuple[np.ndarray, ...]:
-    """(first window, windows, anchor, path hash) of each path of a text; none if it is shorter than a window."""
+    """(first window, windows, anchor, *DIGEST) of each path of a text; none if it is shorter than a window."""
     seq = Sequence(text)
     n = len(seq.words) - window + 1
     if n < 1:
-        return (np.zeros(0, np.int32),) * 2 + (np.zeros(0, np.int64),) * 2
+        return (np.zeros(0, np.int32),) * 2 + (np.zeros(0, np.int64),) * 3
     groups = seq.hashes(np.arange(len(seq.words) - ANCHOR_WORDS + 1), ANCHOR_WORDS)
     at = np.arange(n) + np.lib.stride_tricks.sliding_window_view(groups, window - ANCHOR_WORDS + 1).argmin(1)
     first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
     size = np.diff(np.r_[first, n])
-    # The length tells apart paths whose words happen to hash alike.
-    path = seq.hashes(first, size + window - 1) ^ size.astype(np.uint64)
-    return first.astype(np.int32), size.astype(np.int32), groups[at[first]].view(np.int64), path.view(np.int64)
+    digests = seq.digests(first, size + window - 1)
+    return first.astype(np.int32), size.astype(np.int32), groups[at[first]].view(np.int64), *digests
 
 
 def cut(docs: DataFrame, window: int) -> DataFrame:
-    """One row per path: document, first, size, anchor, path."""
+    """One row per path: document, first, size, anchor, digest."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,10 +90,10 @@ def cut(docs: DataFrame, window: int) -> DataFrame:
             columns = [np.concatenate(column) for column in zip(*found)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(c).take(owner) for c in ROW] + [pa.array(c) for c in columns],
-                [*ROW, "first", "size", "anchor", "path"])
+                [*ROW, "first", "size", "anchor", *DIGEST])
 
     kind = docs.schema["__id"].dataType.simpleString()
-    return docs.mapInArrow(rows, f"__id {kind}, __key long, first int, size int, anchor long, path long")
+    return docs.mapInArrow(rows, f"__id {kind}, __key long, first int, size int, anchor long, digest long, digest_end long")
 
 
 def windows(docs: DataFrame, window: int) -> DataFrame:
@@ -90,40 +101,41 @@ def windows(docs: DataFrame, window: int) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places, times, hashes = [], [], []
+            places, times, digests = [], [], []
             for text, asked in zip(batch.column("__text"), batch.column("asked")):
                 first, size, seen = (asked.values.field(i).to_numpy() for i in range(3))
                 place = np.repeat(first - np.r_[0, np.cumsum(size)[:-1]], size) + np.arange(size.sum())
                 places.append(place.astype(np.int32))
                 times.append(np.repeat(seen, size))
-                hashes.append(Sequence(text.as_py()).hashes(place, window).view(np.int64))
+                digests.append(Sequence(text.as_py()).digests(place, window))
             owner = pa.array(np.repeat(np.arange(len(places)), [len(p) for p in places]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(c).take(owner) for c in ROW] + [pa.array(np.concatenate(c)) for c in (places, times, hashes)],
-                [*ROW, "first", "times", "hash"])
+                [batch.column(c).take(owner) for c in ROW] + [pa.array(np.concatenate(c)) for c in (places, times, *zip(*digests))],
+                [*ROW, "first", "times", *DIGEST])
 
     kind = docs.schema["__id"].dataType.simpleString()
-    return docs.mapInArrow(rows, f"__id {kind}, __key long, first int, times long, hash long")
+    return docs.mapInArrow(rows, f"__id {kind}, __key long, first int, times long, digest long, digest_end long")
 
 
 def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     """(document, first, size): runs of windows whose words also start elsewhere."""
     # Paths are needed twice, and cutting the texts costs more than storing them.
     all_paths = written(cut(docs, window), "paths")
-    # As a stored table, the anchors leave the join free to split a very common one over many tasks.
-    anchors = written(all_paths.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("n"), F.min("path").alias("low"), F.max("path").alias("high")
-    ).where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("branches")), "anchors")
+    # As stored tables, the smaller sides leave the joins free to split a very common key over many tasks.
+    ends = [f(c).alias(f"{name}_{c}") for c in DIGEST for name, f in (("low", F.min), ("high", F.max))]
+    branches = " or ".join(f"low_{c} <> high_{c}" for c in DIGEST)
+    anchors = written(all_paths.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), *ends).where("n > 1").select(
+        "anchor", F.expr(branches).alias("branches")), "anchors")
     repeated = written(all_paths.join(anchors, "anchor"), "repeated-paths")
     straight, branching = repeated.where("not branches"), repeated.where("branches")
-    distinct = branching.groupBy("anchor", "path").agg(
-        F.count(F.lit(1)).alias("times"), F.min(F.struct(*ROW, "first", "size")).alias("source"))
+    distinct = written(branching.groupBy("anchor", *DIGEST).agg(
+        F.count(F.lit(1)).alias("times"), F.min(F.struct(*ROW, "first", "size")).alias("source")), "distinct-paths")
     asked = distinct.groupBy(*[F.col(f"source.{c}").alias(c) for c in ROW]).agg(
         F.collect_list(F.struct("source.first", "source.size", "times")).alias("asked"))
     compared = written(windows(same_row(docs, asked).select(*ROW, "__text", "asked"), window), "windows")
-    twice = compared.groupBy("hash").agg(F.sum("times").alias("n")).where("n > 1").select("hash")
-    alone = compared.where("times = 1").join(twice, "hash").select(*ROW, "first", F.lit(1).alias("size"))
-    whole = branching.join(distinct.where("times > 1").select("anchor", "path"), ["anchor", "path"])
+    twice = written(compared.groupBy(*DIGEST).agg(F.sum("times").alias("n")).where("n > 1").select(*DIGEST), "repeated-windows")
+    alone = compared.where("times = 1").join(twice, DIGEST).select(*ROW, "first", F.lit(1).alias("size"))
+    whole = branching.join(distinct.where("times > 1").select("anchor", *DIGEST), ["anchor", *DIGEST])
     return straight.select(*ROW, "first", "size").union(whole.select(*ROW, "first", "size")).union(alone)
 
 
