@@ -6,8 +6,8 @@ A word's disclosure is the share of an entity's information that it carries: the
 of word and entity, divided by the entity's own information.  Words whose disclosure reaches a threshold are found
 wherever they stand, in any document, and cleaned texts have a general label in place of every span.
 
-Only SQL functions run here.  Entities and their neighbouring words are short rows; texts are only read again
-if there are revealing words, to find their places.
+Only SQL functions run here.  Entities and their neighbouring words are short rows.  Texts meet one other table, which lists
+the documents that hold revealing words.
 """
 
 from __future__ import annotations
@@ -77,11 +77,10 @@ def patterns(text: Column) -> Column:
     )
 
 
-def neighbours(found: DataFrame) -> DataFrame:
-    """(entity, surroundings, term) for the words within NEAR_CHARS of each entity."""
-    mention = found.select(F.explode("near").alias("m")).select("m.*")
+def neighbours(mentions: DataFrame) -> DataFrame:
+    """(entity, surroundings, term) for the words ``around`` each entity."""
     words = matches(F.col("around"), WORD, 4, lambda v: F.lit(True))
-    return mention.select("entity", F.xxhash64("around").alias("surroundings"), F.explode(words).alias("w")).select(
+    return mentions.select("entity", F.xxhash64("around").alias("surroundings"), F.explode(words).alias("w")).select(
         "entity", "surroundings", F.lower("w.value").alias("term"))
 
 
@@ -98,63 +97,53 @@ def revealing_words(near: DataFrame, words: DataFrame) -> DataFrame:
     return pairs.join(counts, "term").join(entities, "entity").where(known >= MIN_DISCLOSURE).select("entity", "term")
 
 
-def places(given: DataFrame, revealing: DataFrame) -> DataFrame:
-    """(document, ``terms``) for the documents that hold a ``term`` of ``revealing``: SPANS of all its places there."""
+def holders(given: DataFrame, revealing: DataFrame) -> DataFrame:
+    """(document, ``held``): the terms of ``revealing`` in each document that has some."""
     words = F.array_distinct(F.split(F.lower("__text"), BETWEEN_WORDS))
     held = given.select("__id", "__key", F.explode(words).alias("term")).join(revealing, "term", "left_semi")
     # Once stored, its size is known, and a small table goes to the texts instead of the texts to it.
-    held = written(held.groupBy("__id", "__key").agg(F.collect_set("term").alias("held")), "held")
+    return written(held.groupBy("__id", "__key").agg(F.collect_set("term").alias("held")), "held")
+
+
+def places(text: Column, held: Column) -> Column:
+    """All places of the ``held`` terms in a text, as SPANS."""
     # Blanks stand for the text's ends.
-    text = F.concat(F.lit(" "), "__text", F.lit(" "))
-    spans = matches(text, WORD, 4, lambda v: F.array_contains("held", F.lower(v)))
-    moved = F.transform(spans, lambda s: F.struct(
+    spans = matches(F.concat(F.lit(" "), text, F.lit(" ")), WORD, 4, lambda v: F.array_contains(held, F.lower(v)))
+    return F.transform(spans, lambda s: F.struct(
         (s["start"] - 1).alias("start"), (s["end"] - 1).alias("end"), s["kind"].alias("kind"), F.lower(s["value"]).alias("value")))
-    return same_row(given, held).select("__id", "__key", moved.alias("terms")).dropDuplicates(["__id", "__key"])
+
+
+def mentions(given: DataFrame) -> DataFrame:
+    """(entity, around) for each match of the patterns: its text in lower case, and NEAR_CHARS on both sides of it."""
+    begin = F.greatest(F.col("s.start") - NEAR_CHARS, F.lit(0))
+    # One more character on each side tells whole words from cut ones; blanks stand for the text's ends and the entity.
+    around = F.concat(
+        F.when(begin > 0, F.substring("__text", begin, F.lit(1))).otherwise(" "),
+        F.substring("__text", begin + 1, F.least(F.col("s.start"), F.lit(NEAR_CHARS))), F.lit(" "),
+        F.substring("__text", F.col("s.end") + 1, F.lit(NEAR_CHARS)),
+        F.rpad(F.substring("__text", F.col("s.end") + NEAR_CHARS + 1, F.lit(1)), 1, " "))
+    return given.select("__text", F.explode(patterns(F.col("__text"))).alias("s")).select(F.lower("s.value").alias("entity"), around.alias("around"))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row: id, ``key`` (a hash of id and text) and ``spans`` as SPANS by kind, then start.
+    """Per row: id, ``spans`` as SPANS by kind, then start, and ``clean_text`` with a label such as ``[email]`` in place of each span.
 
     Offsets count code points, ends are exclusive.  Kinds are those of KINDS; ``term`` marks revealing words, apart
-    from those inside another span.
-    NULL and empty texts have none.
+    from those inside another span.  NULL texts count as empty ones.  Texts without personal data stay as they are.
     """
-    text = F.coalesce(F.col("__text"), F.lit(""))
-    given = docs.select(F.col(id_col).alias("__id"), F.xxhash64(id_col, text_col).alias("__key"), F.col(text_col).alias("__text"))
-    begin = lambda s: F.greatest(s["start"] - NEAR_CHARS, F.lit(0))
-    near = F.transform("spans", lambda s: F.struct(
-        F.lower(s["value"]).alias("entity"),
-        # One more character on each side tells whole words from cut ones; blanks stand for the text's ends and the entity.
-        F.concat(
-            F.when(begin(s) > 0, F.substring("__text", begin(s), F.lit(1))).otherwise(" "),
-            F.substring("__text", begin(s) + 1, F.least(s["start"], F.lit(NEAR_CHARS))), F.lit(" "),
-            F.substring("__text", s["end"] + 1, F.lit(NEAR_CHARS)),
-            F.rpad(F.substring("__text", s["end"] + NEAR_CHARS + 1, F.lit(1)), 1, " ")).alias("around")))
-    found = written(given.select("__id", "__key", "__text", patterns(text).alias("spans")).select("__id", "__key", "spans", near.alias("near")), "personal")
-    beside = written(neighbours(found.where(F.size("near") > 0)), "neighbours")
-    words = given.select(F.explode(F.split(F.lower(text), BETWEEN_WORDS)).alias("term"), F.lit(1).alias("n"))
+    given = docs.select(F.col(id_col).alias("__id"), F.xxhash64(id_col, text_col).alias("__key"), F.coalesce(text_col, F.lit("")).alias("__text"))
+    found = written(mentions(given), "mentions")
+    split = lambda value: F.explode(F.split(F.lower(value), BETWEEN_WORDS)).alias("term")
     # A name inside its own address is no use of the name elsewhere.
-    inside = found.select(F.explode("spans.value").alias("value")).select(
-        F.explode(F.split(F.lower("value"), BETWEEN_WORDS)).alias("term"), F.lit(-1).alias("n"))
-    revealing = written(revealing_words(beside, words.union(inside)).select("term").distinct(), "revealing")
-    joined = same_row(found.drop("near"), places(given, revealing), "left")
-    apart = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    spans = F.concat("spans", F.coalesce(apart, F.array().cast(SPANS)))
-    return joined.select(F.col("__id").alias(id_col), F.col("__key").alias("key"), spans.alias("spans"))
-
-
-def remove_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row: id, ``spans`` as in ``find_personal_data``, and ``clean_text``, with a label such as ``[email]`` in place of each span.
-
-    NULL texts become empty ones; texts without personal data stay as they are.
-    """
-    found = find_personal_data(docs, id_col, text_col).where(F.size("spans") > 0).dropDuplicates(["key"])
-    found = written(found.select(F.col("key").alias("__key"), F.col("spans").alias("__spans")), "found")
-    text = F.coalesce(F.col("__text"), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("__id"), F.xxhash64(id_col, text_col).alias("__key"), F.col(text_col).alias("__text"))
-    return rows.join(found, "__key", "left").select(
-        F.col("__id").alias(id_col), F.coalesce("__spans", F.array().cast(SPANS)).alias("spans"),
-        F.when(F.col("__spans").isNull(), text).otherwise(generalised(text, F.col("__spans"))).alias("clean_text"))
+    words = given.select(split("__text"), F.lit(1).alias("n")).union(found.select(split("entity"), F.lit(-1).alias("n")))
+    revealing = written(revealing_words(written(neighbours(found), "neighbours"), words).select("term").distinct(), "revealing")
+    joined = same_row(given, holders(given, revealing), "left").select(
+        "__id", "__text", patterns(F.col("__text")).alias("found"),
+        F.when(F.col("held").isNotNull(), places(F.col("__text"), F.col("held"))).otherwise(F.array().cast(SPANS)).alias("terms"))
+    apart = F.filter("terms", lambda t: ~F.exists("found", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    spans = joined.select("__id", "__text", F.concat("found", apart).alias("spans"))
+    clean = F.when(F.size("spans") == 0, F.col("__text")).otherwise(generalised(F.col("__text"), F.col("spans")))
+    return spans.select(F.col("__id").alias(id_col), "spans", clean.alias("clean_text"))
 
 
 def generalised(text: Column, spans: Column) -> Column:
@@ -177,7 +166,7 @@ def listed(spans: Column) -> Column:
 
 def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data per document: counts by pattern, a digest of the patterns' spans, all spans, and a digest of the cleaned text."""
-    found = remove_personal_data(read_table(spark, data_dir, "documents", "doc_id", "text"))
+    found = find_personal_data(read_table(spark, data_dir, "documents", "doc_id", "text"))
     kinds = F.transform("spans", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS[:4])]
     base = listed(F.filter("spans", lambda s: s["kind"] < 4))
