@@ -38,7 +38,7 @@ REMEMBERED = 250_000
 # Bytes from which on a piece doesn't go into a matrix.
 LONG_PIECE = 1000
 # Characters of text that a task splits before it encodes their new words together.
-TEXTS_AT_ONCE = 1_500_000
+TEXTS_AT_ONCE = 400_000
 
 
 class Vocabulary:
