@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.literals import decoded
 from shelfscope.operators.importance import importance
 from shelfscope.operators.joins import lookup_join
+from shelfscope.operators.overlap import meeting_sets
 from shelfscope.operators.pairs import shared_groups
 from shelfscope.operators.topk import top_k_per_group
 from shelfscope.sources.sinks import stored_table
@@ -51,8 +52,7 @@ def similar_titles(products: DataFrame, percent: int = SIMILARITY_PERCENT, min_w
     """(asin, other_asin, similarity) of products whose titles share at least ``percent`` of all their different words.
 
     Case, order, repeats and blanks don't matter; titles with fewer than ``min_words`` different words take no part.
-    Two such titles must share one of their rarest words: if none of the first ones is shared, too few are left.  So titles meet by
-    those alone, and common words bring nothing together.  Equal titles are compared once.
+    Titles meet by several of the rarest words that they share, so common words alone bring few together.  Equal titles are compared once.
     """
     words = F.array_sort(F.array_distinct(F.filter(F.split(F.lower("title"), " ", -1), lambda w: w != "")))
     titled = products.select("asin", words.alias("words")).where(F.size("words") >= min_words)
@@ -62,17 +62,12 @@ def similar_titles(products: DataFrame, percent: int = SIMILARITY_PERCENT, min_w
     listed = distinct.select("title", F.explode(F.split("title", " ")).alias("word"))
     counts = listed.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     ranked = lookup_join(listed, counts, "word", "inner").groupBy("title").agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("words"))
-    size = F.size("words")
-    # Of n words at least n * percent / 100 are shared, rounded up; one more than the rest has to hold one of them.
-    first = size - F.ceil(size * percent / F.lit(100)).cast("int") + 1
-    keys = ranked.select("title", size.alias("size"), F.posexplode(F.slice("words.word", 1, first)).alias("at", "word"))
-    left, right = (keys.select("word", *[F.col(c).alias(f"{side}_{c}") for c in ("title", "size", "at")]) for side in "ab")
-    # What the two can share before and from this word on has to be enough.
-    shared = F.least("a_at", "b_at") + F.least(F.col("a_size") - F.col("a_at"), F.col("b_size") - F.col("b_at"))
-    enough = shared * (100 + percent) >= percent * (F.col("a_size") + F.col("b_size"))
-    met = left.join(right, "word").where((F.col("a_title") < F.col("b_title")) & enough).select("a_title", "b_title").distinct()
-    both = F.size(F.array_intersect(F.split("a_title", " "), F.split("b_title", " ")))
-    either = F.size(F.split("a_title", " ")) + F.size(F.split("b_title", " ")) - both
+    ranked = stored_table(ranked.select(F.monotonically_increasing_id().alias("id"), "title", F.col("words.word").alias("words")), "ranked-titles")
+    met = meeting_sets(ranked, percent)
+    for side in "ab":
+        met = met.join(ranked.select(F.col("id").alias(side), F.col("title").alias(f"{side}_title"), F.col("words").alias(f"{side}_words")), side)
+    both = F.size(F.array_intersect("a_words", "b_words"))
+    either = F.size("a_words") + F.size("b_words") - both
     close = met.select("a_title", "b_title", both.alias("both"), either.alias("either")).where(F.col("both") * 100 >= F.col("either") * percent)
     equal = distinct.where("products > 1").select(F.col("title").alias("a_title"), F.col("title").alias("b_title"), F.lit(1).alias("both"), F.lit(1).alias("either"))
     pairs = close.union(equal)
