@@ -9,8 +9,7 @@ from shelfscope.functions.literals import decoded
 from shelfscope.operators.importance import importance
 from shelfscope.operators.joins import lookup_join
 from shelfscope.operators.overlap import meeting_sets
-from shelfscope.operators.pairs import shared_groups
-from shelfscope.operators.topk import top_k_per_group
+from shelfscope.operators.pairs import partners
 from shelfscope.sources.sinks import stored_table
 from shelfscope.sources.tables import load_table
 
@@ -21,11 +20,8 @@ MIN_SHARED = 2
 
 def co_reviewed_products(ratings: DataFrame, k: int = PARTNERS, min_shared: int = MIN_SHARED) -> DataFrame:
     """Per product, the ``k`` others that share the most reviewers with it, for a list of what its reviewers also rated."""
-    pairs = shared_groups(ratings, "reviewerID", "asin", min_shared)
-    sides = F.array(F.struct(F.col("a").alias("asin"), F.col("b").alias("partner_asin")), F.struct(F.col("b").alias("asin"), F.col("a").alias("partner_asin")))
-    both = pairs.select(F.inline(sides), F.col("shared").alias("shared_reviewers"))
-    ranked = top_k_per_group(both, ["asin"], [F.desc("shared_reviewers"), F.asc("partner_asin")], k)
-    return ranked.select("asin", "rank", "partner_asin", "shared_reviewers")
+    found = partners(ratings, "reviewerID", "asin", min_shared, k)
+    return found.select(F.col("item").alias("asin"), "rank", F.col("partner").alias("partner_asin"), F.col("shared").alias("shared_reviewers"))
 
 
 def product_links(products: DataFrame) -> DataFrame:
