@@ -33,9 +33,10 @@ def item_quality(ratings: DataFrame, rater: str, item: str, rating: str, pull: f
         return lookup_join(pairs, given, by, "inner").groupBy(to).agg(left.alias("value"))
 
     counts = stored_table(pairs.groupBy("item").agg(F.sum("n").alias("ratings"), F.sum("s").alias("s")), "item-counts")
-    # A change of all qualities comes back at most so much smaller after a turn.
-    most = [pairs.groupBy(side).agg(F.sum("n").alias("n")).agg(F.max("n")).first()[0] or 0 for side in ("rater", "item")]
-    kept = most[0] / (most[0] + pull) * most[1] / (most[1] + pull)
+    # A change of all qualities comes back at most so much smaller after a turn: a rater passes on a part of it, and an item takes the mean of its raters' parts.
+    passed = pairs.groupBy("rater").agg((F.sum("n") / (F.sum("n") + pull)).alias("part"))
+    taken = lookup_join(pairs, passed, "rater", "inner").groupBy("item").agg((F.sum(F.col("n") * F.col("part")) / (F.sum("n") + pull)).alias("part"))
+    kept = taken.agg(F.max("part")).first()[0] or 0
     now = counts.select("item", (F.col("s") / (F.col("ratings") + pull)).alias("value"))
     while True:
         for _ in range(TURNS - 1):

@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 
 from shelfscope.functions.reviews import helpful_votes
+from shelfscope.operators import leanings
 from shelfscope.operators.leanings import item_quality
 from shelfscope.plans import catalog, history, pages
+from shelfscope.sources.sinks import stored_table
 from shelfscope.sources.tables import load_table
 from tests.compare import SQL_DIR, assert_same_rows, duckdb_rows
 
@@ -82,3 +84,13 @@ def test_adjusted_ratings_equal_a_direct_solution(spark):
 def test_equal_ratings_stay_as_they_are(spark, rows):
     found = item_quality(spark.createDataFrame(rows, "u string, p string, r double"), "u", "p", "r").collect()
     assert all(r.adjusted_rating == 4.0 for r in found) and len(found) == len({p for _, p, _ in rows})
+
+
+def test_turns_do_not_grow_with_the_busiest_rater_and_item(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(leanings, "stored_table", lambda table, kind: written.append(kind) or stored_table(table, kind))
+    draw = random.Random(3)
+    rows = [("busy", f"p{n}", float(draw.randrange(1, 6))) for n in range(3000)] + [(f"u{n}", "hot", float(draw.randrange(1, 6))) for n in range(3000)]
+    rows += [(f"u{draw.randrange(3000)}", f"p{draw.randrange(3000)}", float(draw.randrange(1, 6))) for _ in range(6000)]
+    assert item_quality(spark.createDataFrame(rows, "u string, p string, r double"), "u", "p", "r").count() == 3001
+    assert written.count("quality") <= 4
